@@ -110,7 +110,8 @@ def rule_profile(classified: DataFrame, latest: DataFrame, dicts: Dictionaries,
             (F.col("product") == F.col("sp_code")) & ~F.col("product").isin(*rules.no_special_limit_products),
             "left",
         )
-        .join(dicts.special_limits("capx").where(F.col("capx_code") == F.lit(rules.capped_partner)), F.lit(True), "left")
+        .withColumn("_capx_key", F.lit(rules.capped_partner))
+        .join(dicts.special_limits("capx"), F.col("_capx_key") == F.col("capx_code"), "left")
     )
     programme = programme_column(rules)
     p_pct = F.coalesce(F.col("_override"), F.col("partner_pct"), F.lit(0))
