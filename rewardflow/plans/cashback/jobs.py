@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.plans.cashback import pricing
+from rewardflow.plans.cashback import bookings, pricing
 from rewardflow.plans.cashback.requests import classified_requests
 from rewardflow.plans.cashback.rules import DEFAULT_AS_OF, DEFAULT_RULES, CashbackRules, Dictionaries
 from rewardflow.sources.tables import Tables
@@ -40,6 +40,16 @@ class CashbackInputs:
     def allowance(self, as_of: date) -> DataFrame:
         return pricing.allowance(self.profile(), self.usage(as_of), self.rules)
 
+    def retries(self) -> DataFrame:
+        return bookings.detect_retries(self.classified(), self.ledger, self.rules)
+
+    def rejects(self) -> DataFrame:
+        return bookings.reject_requests(self.classified(), self.latest(), self.ledger, self.rules)
+
+    def new_reversals(self) -> DataFrame:
+        reqs = self.classified().where(F.col("route") == "reverse")
+        return reqs.join(self.retries().select("request_id"), "request_id", "left_anti")
+
     def quotes(self, as_of: date) -> DataFrame:
         rows = self.allowance(as_of).where(F.col("route") == "quote")
         return pricing.priced(rows, self.rules, posting=False)
@@ -83,3 +93,25 @@ def allowance_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT
 def quote_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Cashback amount, reported percentage and outcome of every quote request."""
     return CashbackInputs(spark, tables_dir).quotes(as_of).select(*pricing.QUOTE_COLUMNS)
+
+
+def retry_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post and reversal requests already booked, with where the earlier booking was found."""
+    return CashbackInputs(spark, tables_dir).retries()
+
+
+def request_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests quarantined instead of booked, with the reason."""
+    return CashbackInputs(spark, tables_dir).rejects()
+
+
+def reversal_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative ledger rows for new reversal requests against their stored in-app originals."""
+    c = CashbackInputs(spark, tables_dir)
+    return bookings.reversal_rows(c.new_reversals(), c.ledger, c.rules).drop("request_id")
+
+
+def quote_replies(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The reply object of every denied and quoted request."""
+    c = CashbackInputs(spark, tables_dir)
+    return bookings.quote_replies(c.classified(), c.quotes(as_of), c.rules)
