@@ -7,32 +7,56 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.plans.cashback import bookings, pricing
+from rewardflow.plans.cashback import bookings, outcomes, pricing, replay
 from rewardflow.plans.cashback.requests import classified_requests
 from rewardflow.plans.cashback.rules import DEFAULT_AS_OF, DEFAULT_RULES, CashbackRules, Dictionaries
+from rewardflow.operators.relational import first_per_key
+from rewardflow.session import checkpoint_root, scratch_path
+from rewardflow.sources.storage import is_committed
 from rewardflow.sources.tables import Tables
 
 
 class CashbackInputs:
     """The four cashback inputs plus the derived frames most jobs share."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, rules: CashbackRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, tables_dir: str, rules: CashbackRules = DEFAULT_RULES, requests: DataFrame | None = None,
+                 ledger: DataFrame | None = None):
         t = Tables(spark, tables_dir)
         self.spark = spark
         self.rules = rules
-        self.requests = t.cashback_requests
-        self.ledger = t.cashback_ledger
+        self.requests = t.cashback_requests if requests is None else requests
+        self.ledger = t.cashback_ledger if ledger is None else ledger
         self.indicators = t.loyalty_indicators
         self.dicts = Dictionaries(t.lookup_dict)
+        self._frozen: dict[str, DataFrame] | None = None
+
+    def freeze(self) -> "CashbackInputs":
+        """Checkpoint the batch-sized intermediates once, so multi-step bookings reuse them.
+
+        The request batch is small next to the ledger. Its classification, profile, retries and
+        rejects feed every later step; checkpointing them to the shared checkpoint folder means
+        each is computed once and later stages (and retries after a lost executor) start from
+        the written copy instead of the whole lineage.
+        """
+        checkpoint_root(self.spark)
+        self._frozen = {}
+        for name in ("classified", "profile", "retries", "rejects"):
+            self._frozen[name] = getattr(self, name)().checkpoint(eager=True)
+        return self
+
+    def _get(self, name: str, build) -> DataFrame:
+        if self._frozen is not None and name in self._frozen:
+            return self._frozen[name]
+        return build()
 
     def classified(self) -> DataFrame:
-        return classified_requests(self.requests, self.dicts, self.rules)
+        return self._get("classified", lambda: classified_requests(self.requests, self.dicts, self.rules))
 
     def latest(self) -> DataFrame:
         return pricing.latest_loyalty_indicator(self.indicators)
 
     def profile(self) -> DataFrame:
-        return pricing.rule_profile(self.classified(), self.latest(), self.dicts, self.rules)
+        return self._get("profile", lambda: pricing.rule_profile(self.classified(), self.latest(), self.dicts, self.rules))
 
     def usage(self, as_of: date) -> DataFrame:
         return pricing.usage_totals(self.ledger, self.dicts, as_of, self.rules)
@@ -41,15 +65,32 @@ class CashbackInputs:
         return pricing.allowance(self.profile(), self.usage(as_of), self.rules)
 
     def retries(self) -> DataFrame:
-        return bookings.detect_retries(self.classified(), self.ledger, self.rules)
+        return self._get("retries", lambda: bookings.detect_retries(self.classified(), self.ledger, self.rules))
 
     def rejects(self) -> DataFrame:
-        return bookings.reject_requests(self.classified(), self.latest(), self.ledger, self.rules)
+        return self._get("rejects", lambda: bookings.reject_requests(self.classified(), self.latest(), self.ledger, self.rules))
 
     def new_reversals(self) -> DataFrame:
         reqs = self.classified().where(F.col("route") == "reverse")
         return reqs.join(self.retries().select("request_id"), "request_id", "left_anti")
 
+    def booking_ids(self) -> DataFrame:
+        """Posts and reversals to book: not retries and not quarantined."""
+        ids = self.classified().where(F.col("route").isin("post", "reverse")).select("request_id")
+        return ids.join(self.retries().select("request_id"), "request_id", "left_anti").join(
+            self.rejects().select("request_id"), "request_id", "left_anti"
+        )
+
+    def replayed(self) -> DataFrame:
+        """Fold output: appended rows (with request and order) and balance probes."""
+        retry_ids = self.retries().select("request_id").join(self.rejects().select("request_id"), "request_id", "left_anti")
+        events = replay.fold_events(
+            self.classified(), self.profile(), self.booking_ids(), retry_ids, self.ledger, self.dicts, self.rules
+        )
+        if self._frozen is not None:
+            events = events.checkpoint(eager=True)
+        return replay.run_fold(replay.with_seeds(events, self.ledger, self.dicts, self.rules), self.rules)
+
     def quotes(self, as_of: date) -> DataFrame:
         rows = self.allowance(as_of).where(F.col("route") == "quote")
         return pricing.priced(rows, self.rules, posting=False)
@@ -115,3 +156,76 @@ def quote_replies(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS
     """The reply object of every denied and quoted request."""
     c = CashbackInputs(spark, tables_dir)
     return bookings.quote_replies(c.classified(), c.quotes(as_of), c.rules)
+
+
+def post_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows appended by booking the batch's posts and reversals in arrival order."""
+    return replay.appended_ledger_rows(CashbackInputs(spark, tables_dir).freeze().replayed())
+
+
+class BookingRun:
+    """One booking run over a request batch: replay, outcomes and replies, sharing one fold."""
+
+    def __init__(self, inputs: CashbackInputs, as_of: date = DEFAULT_AS_OF):
+        self.c = inputs.freeze()
+        self.fold = self.c.replayed().checkpoint(eager=True)
+        self.booked = replay.booked_rows(self.fold)
+        self.matches = outcomes.retry_matches(self.c.classified(), self.c.retries(), self.c.ledger, self.booked, self.c.rules)
+        self.quotes = self.c.quotes(as_of)
+
+    def appended(self) -> DataFrame:
+        return self.booked.select(*replay.LEDGER_NAMES)
+
+    def outcomes(self) -> DataFrame:
+        c = self.c
+        return outcomes.request_outcomes(c.classified(), c.rejects(), c.retries(), self.quotes, self.booked, self.matches)
+
+    def replies(self) -> DataFrame:
+        c = self.c
+        return outcomes.booking_replies(self.outcomes(), c.classified(), c.profile(), self.fold, self.matches, c.rules)
+
+
+def post_job_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and cashback amount of every request after a booking run."""
+    return BookingRun(CashbackInputs(spark, tables_dir)).outcomes()
+
+
+def post_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies to posted, reversed and retried requests with balances right after each."""
+    return BookingRun(CashbackInputs(spark, tables_dir)).replies()
+
+
+def run_booking(spark: SparkSession, tables_dir: str, out_root: str, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
+    """The booking job: book a request batch and answer every request, safely restartable.
+
+    Writes under ``out_root``: ``ledger`` (the old ledger plus the booked rows, a new version; the
+    version being read is never overwritten), ``rejects`` (quarantined requests with their reason),
+    ``replies`` (one JSON reply per request) and finally ``outcomes``. A run whose ``outcomes``
+    were committed is not booked again: a restart returns the stored outcomes.
+    """
+    root = out_root.rstrip("/")
+    if is_committed(spark, f"{root}/outcomes"):
+        return spark.read.parquet(f"{root}/outcomes")
+    run = BookingRun(CashbackInputs(spark, tables_dir, rules))
+    c = run.c
+    c.ledger.unionByName(run.appended()).write.mode("overwrite").parquet(f"{root}/ledger")
+    c.rejects().join(c.classified().select("request_id", *[n for n in c.requests.columns if n != "request_id"]), "request_id").write.mode(
+        "overwrite"
+    ).parquet(f"{root}/rejects")
+    outcomes_df = run.outcomes().checkpoint(eager=True)
+    booked_replies = run.replies().select("request_id", "reply_json")
+    quoted = bookings.quote_replies(c.classified(), run.quotes, rules).join(
+        outcomes_df.where(F.col("status").isin("denied", "quoted")).select("request_id"), "request_id", "left_semi"
+    )
+    quoted = first_per_key(quoted, ["request_id"], [F.col("amount")]).select("request_id", "reply_json")
+    others = outcomes_df.where(F.col("status").isin("ignored", "rejected", "not found")).select(
+        "request_id", bookings.reply_json(F.col("cashback_amount"), F.lit(None), F.col("status"), F.lit(None), F.lit(None)).alias("reply_json")
+    )
+    booked_replies.unionByName(quoted).unionByName(others).write.mode("overwrite").parquet(f"{root}/replies")
+    outcomes_df.write.mode("overwrite").parquet(f"{root}/outcomes")
+    return spark.read.parquet(f"{root}/outcomes")
+
+
+def post_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The booking job end to end, writing into a fresh run folder under the checkpoint root."""
+    return run_booking(spark, tables_dir, scratch_path(spark, "cashback-booking"))
