@@ -17,12 +17,16 @@ LEDGER_COLUMNS = [
 REPLY_KEYS = ["cashbackAmount", "cashbackPercent", "comment", "dailyAvlCashback", "avlCashback"]
 
 
-def detect_retries(classified: DataFrame, ledger: DataFrame, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
+def detect_retries(
+    classified: DataFrame, ledger: DataFrame, rules: CashbackRules = DEFAULT_RULES, prior: DataFrame | None = None
+) -> DataFrame:
     """Post and reversal requests already booked: in the ledger, or by an earlier request of the batch.
 
     A post matches a ledger posting of its reference dated within the retry window before the
     request's UTC date; a reversal matches any ledger reversal of its reference. Both joins are
     semi joins keyed on the reference, so the (small) batch side prunes the ledger.
+    ``prior`` (request_id, reference, route) lists requests of earlier batches of a stream; they
+    count as earlier requests but are not reported.
     """
     reqs = classified.where(F.col("route").isin(ROUTE_POST, ROUTE_REVERSE)).select(
         "request_id", "reference", "is_reverse", "route", utc_date(F.col("received_at")).alias("_day")
@@ -37,7 +41,17 @@ def detect_retries(classified: DataFrame, ledger: DataFrame, rules: CashbackRule
     rev_hit = reqs.where(F.col("route") == ROUTE_REVERSE).join(reversals, F.col("reference") == F.col("_r_txn"), "left_semi")
     hits = post_hit.unionByName(rev_hit).select("request_id", F.lit(True).alias("_in_ledger"))
     first = F.min("request_id").over(Window.partitionBy("reference", "route"))
-    tagged = reqs.withColumn("_earlier", first < F.col("request_id")).join(hits, "request_id", "left")
+    if prior is not None:
+        seen = prior.where(F.col("route").isin(ROUTE_POST, ROUTE_REVERSE)).select(
+            F.col("reference").alias("_p_ref"), F.col("route").alias("_p_route")
+        ).distinct()
+        reqs = reqs.join(seen, (F.col("reference") == F.col("_p_ref")) & (F.col("route") == F.col("_p_route")), "left").withColumn(
+            "_in_prior", F.col("_p_ref").isNotNull()
+        ).drop("_p_ref", "_p_route")
+        earlier = (first < F.col("request_id")) | F.col("_in_prior")
+    else:
+        earlier = first < F.col("request_id")
+    tagged = reqs.withColumn("_earlier", earlier).join(hits, "request_id", "left")
     return tagged.where(F.col("_in_ledger").isNotNull() | F.col("_earlier")).select(
         "request_id",
         "reference",

@@ -20,7 +20,7 @@ class CashbackInputs:
     """The four cashback inputs plus the derived frames most jobs share."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, rules: CashbackRules = DEFAULT_RULES, requests: DataFrame | None = None,
-                 ledger: DataFrame | None = None):
+                 ledger: DataFrame | None = None, prior: DataFrame | None = None, totals: DataFrame | None = None):
         t = Tables(spark, tables_dir)
         self.spark = spark
         self.rules = rules
@@ -28,6 +28,8 @@ class CashbackInputs:
         self.ledger = t.cashback_ledger if ledger is None else ledger
         self.indicators = t.loyalty_indicators
         self.dicts = Dictionaries(t.lookup_dict)
+        self.prior = prior
+        self.totals = totals
         self._frozen: dict[str, DataFrame] | None = None
 
     def freeze(self) -> "CashbackInputs":
@@ -65,7 +67,7 @@ class CashbackInputs:
         return pricing.allowance(self.profile(), self.usage(as_of), self.rules)
 
     def retries(self) -> DataFrame:
-        return self._get("retries", lambda: bookings.detect_retries(self.classified(), self.ledger, self.rules))
+        return self._get("retries", lambda: bookings.detect_retries(self.classified(), self.ledger, self.rules, self.prior))
 
     def rejects(self) -> DataFrame:
         return self._get("rejects", lambda: bookings.reject_requests(self.classified(), self.latest(), self.ledger, self.rules))
@@ -89,7 +91,8 @@ class CashbackInputs:
         )
         if self._frozen is not None:
             events = events.checkpoint(eager=True)
-        return replay.run_fold(replay.with_seeds(events, self.ledger, self.dicts, self.rules), self.rules)
+        totals = self.totals if self.totals is not None else replay.ledger_totals(self.ledger, self.dicts, self.rules)
+        return replay.run_fold(events.unionByName(replay.seed_events_from_totals(totals, events)), self.rules)
 
     def quotes(self, as_of: date) -> DataFrame:
         rows = self.allowance(as_of).where(F.col("route") == "quote")

@@ -183,14 +183,12 @@ def fold_events(
     return post_events.unionByName(ledger_part_events).unionByName(batch_part_events).unionByName(probe_events)
 
 
-def with_seeds(events: DataFrame, ledger: DataFrame, dicts: Dictionaries, rules: CashbackRules) -> DataFrame:
-    """Request events plus the ledger totals of their clients."""
-    return events.unionByName(seed_events(ledger, events, dicts, rules))
+def ledger_totals(ledger: DataFrame, dicts: Dictionaries, rules: CashbackRules) -> DataFrame:
+    """Live cashback per client and month (per bucket) and per client and day on the capped partner.
 
-
-def seed_events(ledger: DataFrame, events: DataFrame, dicts: Dictionaries, rules: CashbackRules) -> DataFrame:
-    """Ledger totals of the batch's clients: per month (all months, for lifetime) and per needed day."""
-    clients = events.where(F.col("g_client").isNotNull()).select(F.col("g_client").alias("_c")).distinct()
+    Partial aggregates, so totals of a base ledger and of rows booked later can be stored
+    separately and added up.
+    """
     live = _channel_flags(
         ledger.where(F.col("client_code").isNotNull() & is_live(rules)).select("client_code", "txn_ts", "cashback", "channel"),
         F.col("channel"), dicts, rules,
@@ -200,25 +198,33 @@ def seed_events(ledger: DataFrame, events: DataFrame, dicts: Dictionaries, rules
     def total(flag: str) -> Column:
         return F.sum(F.when(F.col(flag), F.col("cashback")).otherwise(zero))
 
-    months = (
-        live.groupBy("client_code", F.trunc(F.to_date("txn_ts"), "month").alias("month"))
-        .agg(total("ch_std").alias("s_std"), total("ch_eco_a").alias("s_eco_a"), total("ch_eco_b").alias("s_eco_b"), total("ch_capx").alias("s_capx"))
-        .join(clients, F.col("client_code") == F.col("_c"), "left_semi")
+    months = live.groupBy("client_code", F.trunc(F.to_date("txn_ts"), "month").alias("month")).agg(
+        total("ch_std").alias("s_std"), total("ch_eco_a").alias("s_eco_a"), total("ch_eco_b").alias("s_eco_b"),
+        total("ch_capx").alias("s_capx"),
     )
+    days = live.where(F.col("ch_capx")).groupBy("client_code", F.to_date("txn_ts").alias("day")).agg(F.sum("cashback").alias("s_capx"))
+    return _shape(months, g_client=F.col("client_code"), phase=F.lit(0), kind=F.lit("seed_month"), month=F.col("month"),
+                  s_std=F.col("s_std"), s_eco_a=F.col("s_eco_a"), s_eco_b=F.col("s_eco_b"), s_capx=F.col("s_capx")).unionByName(
+        _shape(days, g_client=F.col("client_code"), phase=F.lit(0), kind=F.lit("seed_day"), day=F.col("day"), s_capx=F.col("s_capx"))
+    )
+
+
+def seed_events_from_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
+    """Totals of the clients present in ``events``: every month (for lifetime) and the days they ask about."""
+    clients = events.where(F.col("g_client").isNotNull()).select(F.col("g_client").alias("_c")).distinct()
     needed_days = events.where(F.col("g_client").isNotNull() & F.col("as_of").isNotNull()).select(
         F.col("g_client").alias("_dc"), F.col("as_of").alias("_dd")
     ).distinct()
-    days = (
-        live.where(F.col("ch_capx"))
-        .groupBy("client_code", F.to_date("txn_ts").alias("day"))
-        .agg(F.sum("cashback").alias("s_capx"))
-        .join(needed_days, (F.col("client_code") == F.col("_dc")) & (F.col("day") == F.col("_dd")), "left_semi")
-    )
-    seed = {"g_client": F.col("client_code"), "phase": F.lit(0)}
-    return _shape(months, **seed, kind=F.lit("seed_month"), month=F.col("month"), s_std=F.col("s_std"),
-                  s_eco_a=F.col("s_eco_a"), s_eco_b=F.col("s_eco_b"), s_capx=F.col("s_capx")).unionByName(
-        _shape(days, **seed, kind=F.lit("seed_day"), day=F.col("day"), s_capx=F.col("s_capx"))
+    months = totals.where(F.col("kind") == "seed_month").join(clients, F.col("g_client") == F.col("_c"), "left_semi")
+    days = totals.where(F.col("kind") == "seed_day").join(
+        needed_days, (F.col("g_client") == F.col("_dc")) & (F.col("day") == F.col("_dd")), "left_semi"
     )
+    return months.unionByName(days)
+
+
+def seed_events(ledger: DataFrame, events: DataFrame, dicts: Dictionaries, rules: CashbackRules) -> DataFrame:
+    """Ledger totals of the batch's clients."""
+    return seed_events_from_totals(ledger_totals(ledger, dicts, rules), events)
 
 
 class _ClientState:

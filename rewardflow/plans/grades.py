@@ -112,14 +112,17 @@ def _tag_repeats(marked: DataFrame) -> DataFrame:
     return marked.withColumn("_copy", F.row_number().over(w))
 
 
-def priced_events(events: DataFrame) -> DataFrame:
-    """Eligible events with marks, a ``reason`` when they cannot be booked, and the reward columns."""
-    marked = _tag_repeats(extract_marks(eligible(events)))
-    reason = (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("student_iin").isNull(), F.lit("missing_student"))
-        .when(F.col("_copy") > 1, F.lit("duplicate"))
-    )
+def priced_events(events: DataFrame, tag_repeats: bool = True) -> DataFrame:
+    """Eligible events with marks, a ``reason`` when they cannot be booked, and the reward columns.
+
+    With ``tag_repeats`` every copy of an event after its first is marked 'duplicate'; streams
+    leave it off and de-duplicate with their own state instead.
+    """
+    marked = extract_marks(eligible(events))
+    reason = F.when(F.col("error").isNotNull(), F.col("error")).when(F.col("student_iin").isNull(), F.lit("missing_student"))
+    if tag_repeats:
+        marked = _tag_repeats(marked)
+        reason = reason.when(F.col("_copy") > 1, F.lit("duplicate"))
     q = F.coalesce(_qualifies(), F.lit(False))
     tariff = _tariff()
     action = F.col("action_type")
@@ -128,7 +131,8 @@ def priced_events(events: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason).withColumn("amount", amount.cast("int")).withColumn("is_return", is_return.cast("int"))
 
 
-def reward_columns(df: DataFrame, change_date: datetime) -> DataFrame:
+def reward_columns(df: DataFrame, change_date: datetime, with_error: bool = False) -> DataFrame:
+    """The reward table's columns; ``with_error`` adds the quarantine reason as ``error_message``."""
     cols = {
         "change_date": F.lit(change_date).cast("timestamp"),
         "event_id": F.col("event_uuid"),
@@ -151,7 +155,10 @@ def reward_columns(df: DataFrame, change_date: datetime) -> DataFrame:
         "is_transaction": F.lit(1),
         "mark_max": F.col("mark_max"),
     }
-    return df.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in GRADE_REWARD.fields])
+    out = [cols[f.name].cast(f.dataType).alias(f.name) for f in GRADE_REWARD.fields]
+    if with_error:
+        out.append(F.col("reason").alias("error_message"))
+    return df.select(*out)
 
 
 def reward_rows(events: DataFrame, change_date: datetime = DEFAULT_CHANGE_DATE) -> DataFrame:
@@ -161,8 +168,7 @@ def reward_rows(events: DataFrame, change_date: datetime = DEFAULT_CHANGE_DATE)
 
 def reward_errors(events: DataFrame, change_date: datetime = DEFAULT_CHANGE_DATE) -> DataFrame:
     """Eligible events that cannot be booked: the reward columns plus ``error_message``."""
-    bad = priced_events(events).where(F.col("reason").isNotNull())
-    return reward_columns(bad, change_date).withColumn("error_message", bad["reason"])
+    return reward_columns(priced_events(events).where(F.col("reason").isNotNull()), change_date, with_error=True)
 
 
 def error_reasons(events: DataFrame) -> DataFrame:

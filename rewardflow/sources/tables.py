@@ -30,3 +30,16 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a file stream with its declared schema.
+
+    The path is a one-character glob of the table's dataset name, so the source accepts both a
+    single Parquet file and a folder of files (new files arriving later become new micro-batches).
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = table_path(tables_dir, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
