@@ -35,3 +35,11 @@ def test_worked_reversals(spark, refund, cashback, percent):
     cb, pct = bookings.reversal_amounts(F.col("refund"), F.lit(Decimal("300.00")), F.lit(Decimal("15.0000")))
     row = df.select(cb.alias("cb"), pct.alias("pct")).first()
     assert (row.cb, row.pct) == (Decimal(cashback), Decimal(percent))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_sql_table_function_gives_the_quote_replies(spark, folder, request):
+    from rewardflow.plans.cashback import sql_function
+
+    path = request.getfixturevalue(folder)
+    assert_same_rows(sql_function.quote_replies_via_sql(spark, path), duck_for(path), sql_text.statement("cashback_quote_replies"))
