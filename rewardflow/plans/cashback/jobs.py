@@ -20,7 +20,8 @@ class CashbackInputs:
     """The four cashback inputs plus the derived frames most jobs share."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, rules: CashbackRules = DEFAULT_RULES, requests: DataFrame | None = None,
-                 ledger: DataFrame | None = None, prior: DataFrame | None = None, totals: DataFrame | None = None):
+                 ledger: DataFrame | None = None, prior: DataFrame | None = None, totals: DataFrame | None = None,
+                 bonus: DataFrame | None = None):
         t = Tables(spark, tables_dir)
         self.spark = spark
         self.rules = rules
@@ -30,6 +31,7 @@ class CashbackInputs:
         self.dicts = Dictionaries(t.lookup_dict)
         self.prior = prior
         self.totals = totals
+        self.bonus = bonus
         self._frozen: dict[str, DataFrame] | None = None
 
     def freeze(self) -> "CashbackInputs":
@@ -58,7 +60,9 @@ class CashbackInputs:
         return pricing.latest_loyalty_indicator(self.indicators)
 
     def profile(self) -> DataFrame:
-        return self._get("profile", lambda: pricing.rule_profile(self.classified(), self.latest(), self.dicts, self.rules))
+        return self._get(
+            "profile", lambda: pricing.with_bonus(pricing.rule_profile(self.classified(), self.latest(), self.dicts, self.rules), self.bonus)
+        )
 
     def usage(self, as_of: date) -> DataFrame:
         return pricing.usage_totals(self.ledger, self.dicts, as_of, self.rules)

@@ -165,6 +165,20 @@ def rule_profile(classified: DataFrame, latest: DataFrame, dicts: Dictionaries,
     )
 
 
+def with_bonus(profile: DataFrame, bonus: DataFrame | None) -> DataFrame:
+    """Adds ``bonus``: an outside amount per request (columns request_id, bonus), paid on top of the
+    capped cashback; 0 when no bonus table is given or a request has none."""
+    zero = F.lit(0).cast("decimal(21,4)")
+    if bonus is None:
+        return profile.withColumn("bonus", zero)
+    b = bonus.groupBy(F.col("request_id").alias("_bonus_id")).agg(F.sum("bonus").cast("decimal(21,4)").alias("_bonus"))
+    return (
+        profile.join(b, F.col("request_id") == F.col("_bonus_id"), "left")
+        .withColumn("bonus", F.coalesce(F.col("_bonus"), zero))
+        .drop("_bonus_id", "_bonus")
+    )
+
+
 PROFILE_COLUMNS = [
     "request_id", "client_code", "tier", "programme", "rate_base", "rate_partner", "rate_display",
     "reduced_pct", "reduced_band", "txn_cap", "month_cap",
@@ -249,6 +263,8 @@ def priced(df: DataFrame, rules: CashbackRules = DEFAULT_RULES, posting: bool =
         .when(H <= 0, F.lit("limit reached"))
         .otherwise(F.lit("error"))
     )
+    if "bonus" in df.columns:
+        amount_paid = amount_paid + F.coalesce(F.col("bonus"), F.lit(0))
     return (
         df.withColumn("cashback_amount", amount_paid.cast("decimal(21,4)"))
         .withColumn("cashback_percent", percent.cast("decimal(10,2)"))

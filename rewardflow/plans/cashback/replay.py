@@ -52,7 +52,7 @@ FOLD_EVENT = T.StructType(
             ("keep_for_reversal", T.BooleanType()), ("channel", T.StringType()),
             ("ch_std", T.BooleanType()), ("ch_eco_a", T.BooleanType()), ("ch_eco_b", T.BooleanType()), ("ch_capx", T.BooleanType()),
             ("o_request_id", T.LongType()), ("o_txn_id", T.StringType()), ("o_txn_ts", T.TimestampNTZType()), ("o_amount", T.DecimalType(19, 2)),
-            ("o_cashback", T.DecimalType(21, 4)),
+            ("o_cashback", T.DecimalType(21, 4)), ("bonus", T.DecimalType(21, 4)),
         ]
     ]
 )
@@ -121,6 +121,7 @@ def fold_events(
             "channel", "ch_std", "ch_eco_a", "ch_eco_b", "ch_capx"]},
         daily_cap=F.col("capx_daily_cap"),
         lifetime_cap=F.col("capx_lifetime_cap"),
+        bonus=F.col("bonus") if "bonus" in posts.columns else F.lit(0),
     )
     # Reversal parts against stored originals, each routed to the original's client.
     originals = in_app_originals(ledger, rules).where(F.col("amount") > 0)
@@ -301,6 +302,8 @@ def make_fold(rules: CashbackRules):
                         used, e.month_cap, e.reduced_band, e.txn_cap, e.rate_base, e.rate_partner, e.rate_display,
                         e.reduced_pct, k_switch, daily_left, e.amount, eco, capx,
                     )
+                    if paid is not None and e.bonus is not None:
+                        paid = paid + e.bonus
                     cashback = _q4(paid)
                     state.book(e.txn_ts, cashback, e.ch_std, e.ch_eco_a, e.ch_eco_b, e.ch_capx)
                     if e.keep_for_reversal:

@@ -191,6 +191,43 @@ def in_time_window(events: DataFrame, start: datetime, end: datetime) -> DataFra
     return events.where((ts >= F.lit(start)) & (ts < F.lit(end)))
 
 
+def backfill_rewards(
+    events: DataFrame, start: datetime, end: datetime, stored: DataFrame | None = None, change_date: datetime = DEFAULT_CHANGE_DATE
+) -> DataFrame:
+    """Reward rows of events with action time in [start, end), skipping event ids already stored.
+
+    The window is half-open, so consecutive backfills never repeat or lose an event at a
+    boundary; late events count by their own action time. Spark reads the window in parallel
+    scan splits; a failed split fails the run, and a committed write holds the whole window.
+    """
+    rows = reward_rows(in_time_window(events, start, end), change_date)
+    if stored is not None:
+        rows = rows.join(stored.select(F.col("event_id").alias("_stored")), F.col("event_id") == F.col("_stored"), "left_anti")
+    return rows
+
+
+def ingest_after_stored_cursor(
+    spark: SparkSession, events: DataFrame, rewards_path: str, errors_path: str, change_date: datetime = DEFAULT_CHANGE_DATE
+) -> DataFrame:
+    """Price the events after the stored cursor and append them; returns the rows appended.
+
+    The cursor is the largest event id in the stored reward table (none stored: every event).
+    Errors are appended first and rewards last, so the cursor, which is read from the rewards,
+    only moves once both writes have succeeded.
+    """
+    from rewardflow.sources.storage import path_exists
+
+    cursor = None
+    if path_exists(spark, rewards_path):
+        cursor = stored_cursor(spark.read.schema(GRADE_REWARD).parquet(rewards_path)).first()["cursor"]
+    newer = after_cursor(events, F.lit(cursor).cast("string"))
+    priced = priced_events(newer).checkpoint(eager=True)
+    reward_columns(priced.where(F.col("reason").isNotNull()), change_date, with_error=True).write.mode("append").parquet(errors_path)
+    rows = reward_columns(priced.where(F.col("reason").isNull()), change_date)
+    rows.write.mode("append").parquet(rewards_path)
+    return rows
+
+
 def top_students(events: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` students with the most eligible events (ties: smaller id first)."""
     return (
@@ -253,7 +290,7 @@ def backfill_window_start(now: datetime, days: int = 2) -> datetime:
 
 def grade_backfill_lookback(spark: SparkSession, tables_dir: str, now: datetime = BACKFILL_NOW) -> DataFrame:
     """Rewards of events with action time from UTC midnight two days back up to now."""
-    return reward_rows(in_time_window(_events(spark, tables_dir), backfill_window_start(now), now))
+    return backfill_rewards(_events(spark, tables_dir), backfill_window_start(now), now)
 
 
 def grade_student_rewards(spark: SparkSession, tables_dir: str, start: datetime = DISPUTE_START) -> DataFrame:

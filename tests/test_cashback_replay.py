@@ -140,3 +140,19 @@ def test_replies_cover_bookings(spark, sf01):
     replies = run.replies()
     n = outcomes.where(F.col("status").isin("posted", "reversed", "retry")).count()
     assert replies.count() == n == replies.select("request_id").distinct().count()
+
+
+def test_bonus_is_added_after_the_caps(spark, odd):
+    base = jobs.CashbackInputs(spark, odd)
+    def amounts(inputs):
+        out = {}
+        for r in inputs.quotes(dt.date(2026, 6, 20)).collect():
+            out.setdefault(r.request_id, []).append(r.cashback_amount)
+        return {k: sorted(v) for k, v in out.items()}
+
+    quotes = amounts(base)
+    chosen = sorted(quotes)[:5]
+    bonus = spark.createDataFrame([(i, Decimal("1.5000")) for i in chosen], "request_id long, bonus decimal(21,4)")
+    got = amounts(jobs.CashbackInputs(spark, odd, bonus=bonus))
+    assert all(got[i] == [q + Decimal("1.5") for q in quotes[i]] for i in chosen)
+    assert all(got[i] == quotes[i] for i in quotes if i not in chosen)
