@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardflow.functions.json import string_object
@@ -40,7 +40,11 @@ def detect_retries(
     )
     rev_hit = reqs.where(F.col("route") == ROUTE_REVERSE).join(reversals, F.col("reference") == F.col("_r_txn"), "left_semi")
     hits = post_hit.unionByName(rev_hit).select("request_id", F.lit(True).alias("_in_ledger"))
-    first = F.min("request_id").over(Window.partitionBy("reference", "route"))
+    # The first request per (reference, direction) as a partial aggregate joined back, so a
+    # reference repeated very often collapses map-side instead of being sorted in one task.
+    firsts = reqs.groupBy(F.col("reference").alias("_f_ref"), F.col("route").alias("_f_route")).agg(F.min("request_id").alias("_first"))
+    reqs = reqs.join(firsts, (F.col("reference") == F.col("_f_ref")) & (F.col("route") == F.col("_f_route"))).drop("_f_ref", "_f_route")
+    first = F.col("_first")
     if prior is not None:
         seen = prior.where(F.col("route").isin(ROUTE_POST, ROUTE_REVERSE)).select(
             F.col("reference").alias("_p_ref"), F.col("route").alias("_p_route")

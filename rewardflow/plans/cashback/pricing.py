@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from rewardflow.functions.money import percent_of
 from rewardflow.operators.relational import newest_rows
-from rewardflow.plans.cashback.requests import cb_percent_override
-from rewardflow.functions.json import parsed
 from rewardflow.plans.cashback.rules import (
     DEFAULT_RULES,
     PROGRAMME_CAPPED,
@@ -97,9 +95,8 @@ def rule_profile(classified: DataFrame, latest: DataFrame, dicts: Dictionaries,
         F.col("person_id").alias("_snap_person"), "client_code", "tier", "guaranteed_pct", "transaction_pct"
     )
     base = classified.where(F.col("person_id").isNotNull() & ~F.col("bad_params"))
-    override, _ = cb_percent_override(parsed(F.col("params")), F.col("product"), rules)
     df = (
-        base.withColumn("_override", override)
+        base.withColumn("_override", F.col("cb_override"))
         .join(snap, F.col("person_id") == F.col("_snap_person"), "left")
         .join(dicts.eco_cards("ECO_A_CARD", "eco_a"), F.col("card_product") == F.col("eco_a_card"), "left")
         .join(dicts.eco_cards("ECO_B_CARD", "eco_b"), F.col("card_product") == F.col("eco_b_card"), "left")

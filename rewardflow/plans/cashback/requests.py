@@ -40,16 +40,20 @@ def cb_percent_override(params_variant, product, rules: CashbackRules = DEFAULT_
 def screen_requests(requests: DataFrame, dicts: Dictionaries, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
     """Adds never-NULL flags: unknown_partner, denied_product, denied_mcc, bad_params, denied.
 
+    Also adds ``cb_override``, the whole-number CB_PERCENT of the override product (else NULL).
     Matching is exact; MCC is read from the JSON parameters (a missing, null or unreadable value
-    never matches). Dictionaries are broadcast, so this is a map-only stage over the requests.
+    never matches). The parameters are parsed once per row, and the dictionaries are broadcast,
+    so this is a map-only stage over the requests.
     """
-    v = parsed(F.col("params"))
-    mcc = field_as_text(v, "MCC")
-    _, bad_override = cb_percent_override(v, F.col("product"), rules)
+    with_json = requests.withColumn("_pj", parsed(F.col("params")))
+    v = F.col("_pj")
+    override, bad_override = cb_percent_override(v, F.col("product"), rules)
     df = (
-        requests.withColumn("_mcc", mcc)
+        with_json.withColumn("_mcc", field_as_text(v, "MCC"))
         .withColumn("_params_invalid", F.col("params").isNotNull() & v.isNull())
         .withColumn("_bad_override", bad_override)
+        .withColumn("cb_override", override)
+        .drop("_pj")
         .join(dicts.partner_codes(), F.col("partner") == F.col("_partner_code"), "left")
         .join(dicts.denied("PRODUCT"), F.col("card_product") == F.col("_deny_product"), "left")
         .join(dicts.denied("MCC"), F.col("_mcc") == F.col("_deny_mcc"), "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.functions.timefmt import parse_utc_instant
@@ -106,23 +106,25 @@ def _qualifies() -> Column:
     )
 
 
-def _tag_repeats(marked: DataFrame) -> DataFrame:
-    """Marks every copy of an event after its first (copies are identical, so any one may be first)."""
-    w = Window.partitionBy("event_uuid").orderBy(F.lit(1))
-    return marked.withColumn("_copy", F.row_number().over(w))
+def collapse_copies(events: DataFrame) -> DataFrame:
+    """One row per event id with ``_copies``, the number of (identical) copies delivered.
+
+    A partial aggregate: copies of a very frequent event collapse map-side, so no single task
+    has to sort or hold them.
+    """
+    rest = [c for c in events.columns if c != "event_uuid"]
+    grouped = events.groupBy("event_uuid").agg(F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*rest)).alias("_e"))
+    return grouped.select("event_uuid", *[F.col(f"_e.{c}").alias(c) for c in rest], "_copies")
 
 
-def priced_events(events: DataFrame, tag_repeats: bool = True) -> DataFrame:
+def priced_events(events: DataFrame, collapse: bool = True) -> DataFrame:
     """Eligible events with marks, a ``reason`` when they cannot be booked, and the reward columns.
 
-    With ``tag_repeats`` every copy of an event after its first is marked 'duplicate'; streams
-    leave it off and de-duplicate with their own state instead.
+    With ``collapse`` there is one row per event id and ``_copies`` counts its copies (see
+    ``expand_errors``); streams that keep their own de-duplication state leave it off.
     """
-    marked = extract_marks(eligible(events))
+    marked = extract_marks(collapse_copies(eligible(events)) if collapse else eligible(events).withColumn("_copies", F.lit(1)))
     reason = F.when(F.col("error").isNotNull(), F.col("error")).when(F.col("student_iin").isNull(), F.lit("missing_student"))
-    if tag_repeats:
-        marked = _tag_repeats(marked)
-        reason = reason.when(F.col("_copy") > 1, F.lit("duplicate"))
     q = F.coalesce(_qualifies(), F.lit(False))
     tariff = _tariff()
     action = F.col("action_type")
@@ -131,6 +133,19 @@ def priced_events(events: DataFrame, tag_repeats: bool = True) -> DataFrame:
     return marked.withColumn("reason", reason).withColumn("amount", amount.cast("int")).withColumn("is_return", is_return.cast("int"))
 
 
+def expand_errors(priced: DataFrame) -> DataFrame:
+    """Error rows: every copy of an event with a reason, and every copy after the first of an event
+    without one (reason 'duplicate')."""
+    n = F.when(F.col("reason").isNotNull(), F.col("_copies")).otherwise(F.col("_copies") - 1)
+    return (
+        priced.withColumn("_n", n)
+        .where(F.col("_n") > 0)
+        .withColumn("reason", F.coalesce(F.col("reason"), F.lit("duplicate")))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+        .drop("_n", "_copy")
+    )
+
+
 def reward_columns(df: DataFrame, change_date: datetime, with_error: bool = False) -> DataFrame:
     """The reward table's columns; ``with_error`` adds the quarantine reason as ``error_message``."""
     cols = {
@@ -168,11 +183,11 @@ def reward_rows(events: DataFrame, change_date: datetime = DEFAULT_CHANGE_DATE)
 
 def reward_errors(events: DataFrame, change_date: datetime = DEFAULT_CHANGE_DATE) -> DataFrame:
     """Eligible events that cannot be booked: the reward columns plus ``error_message``."""
-    return reward_columns(priced_events(events).where(F.col("reason").isNotNull()), change_date, with_error=True)
+    return reward_columns(expand_errors(priced_events(events)), change_date, with_error=True)
 
 
 def error_reasons(events: DataFrame) -> DataFrame:
-    return priced_events(events).where(F.col("reason").isNotNull()).select("event_uuid", "reason")
+    return expand_errors(priced_events(events)).select("event_uuid", "reason")
 
 
 def after_cursor(events: DataFrame, cursor: Column) -> DataFrame:
@@ -222,7 +237,7 @@ def ingest_after_stored_cursor(
         cursor = stored_cursor(spark.read.schema(GRADE_REWARD).parquet(rewards_path)).first()["cursor"]
     newer = after_cursor(events, F.lit(cursor).cast("string"))
     priced = priced_events(newer).checkpoint(eager=True)
-    reward_columns(priced.where(F.col("reason").isNotNull()), change_date, with_error=True).write.mode("append").parquet(errors_path)
+    reward_columns(expand_errors(priced), change_date, with_error=True).write.mode("append").parquet(errors_path)
     rows = reward_columns(priced.where(F.col("reason").isNull()), change_date)
     rows.write.mode("append").parquet(rewards_path)
     return rows

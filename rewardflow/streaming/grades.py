@@ -38,9 +38,8 @@ class GradeBatchPricer:
             "reason", F.when(F.col("reason").isNull() & F.col("_seen").isNotNull(), F.lit("duplicate")).otherwise(F.col("reason"))
         ).checkpoint(eager=True)
         ok = priced.where(F.col("reason").isNull())
-        bad = priced.where(F.col("reason").isNotNull())
         write_batch(grades.reward_columns(ok, self.change_date), f"{self.root}/rewards", batch_id)
-        write_batch(grades.reward_columns(bad, self.change_date, with_error=True), f"{self.root}/errors", batch_id)
+        write_batch(grades.reward_columns(grades.expand_errors(priced), self.change_date, with_error=True), f"{self.root}/errors", batch_id)
 
 
 def run_reward_stream(spark: SparkSession, stream: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +64,7 @@ def late_tolerant_rewards(stream: DataFrame, lateness: timedelta = LATENESS, cha
     Event time is the action time. Repeats are dropped with state kept while the watermark
     allows them, and events later than the watermark are dropped.
     """
-    priced = grades.priced_events(stream, tag_repeats=False).where(F.col("reason").isNull())
+    priced = grades.priced_events(stream, collapse=False).where(F.col("reason").isNull())
     timed = priced.withColumn("_event_time", parse_utc_instant(F.col("date_action")))
     deduped = timed.withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds").dropDuplicatesWithinWatermark(["event_uuid"])
     return grades.reward_columns(deduped, change_date)

@@ -77,11 +77,11 @@ def dedup_rule(requests):
 def test_dedup_stream_matches_rule_across_restart(spark, folder, request, tmp_path):
     path = request.getfixturevalue(folder)
     files, source = staged(tmp_path, f"{path}/cashback_requests.parquet", "request_id", 5)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    root = str(tmp_path / "state")
     release(files[:2], source)
-    sc.run_dedup_stream(spark, stream_of(spark, source, CASHBACK_REQUESTS), out, ck)
+    sc.run_dedup_stream(spark, stream_of(spark, source, CASHBACK_REQUESTS), root)
     release(files[2:], source)
-    got = sc.run_dedup_stream(spark, stream_of(spark, source, CASHBACK_REQUESTS), out, ck)
+    got = sc.run_dedup_stream(spark, stream_of(spark, source, CASHBACK_REQUESTS), root)
     want = dedup_rule(spark.read.parquet(f"{path}/cashback_requests.parquet").collect())
     assert sorted(r.request_id for r in got.collect()) == want
 
