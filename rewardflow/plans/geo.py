@@ -101,7 +101,7 @@ ENRICHED_COLUMNS = [f.name for f in ENRICHED_SCHEMA.fields if f.name != "cell_pr
 
 def write_enriched(enriched: DataFrame, path: str, prefix_len: int = 2) -> None:
     """Replace the output at ``path``, partitioned by a cell prefix (at most 32^prefix_len folders)."""
-    write_partitioned(enriched.withColumn("cell_prefix", F.substring("geohash", 1, prefix_len)), path, ["cell_prefix"])
+    write_partitioned(enriched.withColumn("cell_prefix", F.substring("geohash", 1, prefix_len)), path, ["cell_prefix"], ["geohash", "id"])
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:

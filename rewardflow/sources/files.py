@@ -41,12 +41,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], within: list[str] | None = None) -> None:
     """Replace the Parquet dataset at ``path``, partitioned by ``partition_cols``.
 
-    Rows are first clustered by the partition columns so each task writes few directories.
+    Rows are range-partitioned by the partition columns and then ``within``, so each task writes
+    few directories, and a directory holding a large share of the rows is split over several
+    tasks (range boundaries fall inside it) instead of landing in one.
     """
-    df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    order = list(partition_cols) + list(within or [])
+    df.repartitionByRange(*order).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
