@@ -52,7 +52,8 @@ FOLD_EVENT = T.StructType(
             ("keep_for_reversal", T.BooleanType()), ("channel", T.StringType()),
             ("ch_std", T.BooleanType()), ("ch_eco_a", T.BooleanType()), ("ch_eco_b", T.BooleanType()), ("ch_capx", T.BooleanType()),
             ("o_request_id", T.LongType()), ("o_txn_id", T.StringType()), ("o_txn_ts", T.TimestampNTZType()), ("o_amount", T.DecimalType(19, 2)),
-            ("o_cashback", T.DecimalType(21, 4)), ("bonus", T.DecimalType(21, 4)),
+            ("o_cashback", T.DecimalType(21, 4)), ("bonus", T.DecimalType(21, 4)), ("mask", T.IntegerType()),
+            ("g_part", T.IntegerType()),
         ]
     ]
 )
@@ -85,6 +86,31 @@ def _group_keys(client: Column, reference: Column) -> dict[str, Column]:
     return {"g_client": client, "g_ref": F.when(client.isNull(), reference)}
 
 
+# Totals buckets as bits: an event reads and writes a set of them.
+STD, ECO_A, ECO_B, CAPX = 1, 2, 4, 8
+BUCKETS = (STD, ECO_A, ECO_B, CAPX)
+
+
+def _programme_bucket() -> Column:
+    prog = F.col("programme")
+    return F.when(prog == PROGRAMME_ECO_A, F.lit(ECO_A)).when(prog == PROGRAMME_ECO_B, F.lit(ECO_B)).when(
+        prog == PROGRAMME_CAPPED, F.lit(CAPX)
+    ).otherwise(F.lit(STD))
+
+
+def _write_buckets() -> Column:
+    bits = [(F.col("ch_std"), STD), (F.col("ch_eco_a"), ECO_A), (F.col("ch_eco_b"), ECO_B), (F.col("ch_capx"), CAPX)]
+    out = F.lit(0)
+    for flag, bit in bits:
+        out = out.bitwiseOR(F.when(F.coalesce(flag, F.lit(False)), F.lit(bit)).otherwise(F.lit(0)))
+    return out
+
+
+def _read_buckets(rules: CashbackRules) -> Column:
+    capx_partner = F.when(F.col("partner") == rules.capped_partner, F.lit(CAPX)).otherwise(F.lit(0))
+    return _programme_bucket().bitwiseOR(capx_partner)
+
+
 def fold_events(
     classified: DataFrame, profile: DataFrame, booking_ids: DataFrame, retry_ids: DataFrame, ledger: DataFrame,
     dicts: Dictionaries, rules: CashbackRules,
@@ -122,6 +148,7 @@ def fold_events(
         daily_cap=F.col("capx_daily_cap"),
         lifetime_cap=F.col("capx_lifetime_cap"),
         bonus=F.col("bonus") if "bonus" in posts.columns else F.lit(0),
+        mask=_read_buckets(rules).bitwiseOR(_write_buckets()),
     )
     # Reversal parts against stored originals, each routed to the original's client.
     originals = in_app_originals(ledger, rules).where(F.col("amount") > 0)
@@ -144,6 +171,7 @@ def fold_events(
         o_txn_ts=F.col("txn_ts"),
         o_amount=F.col("amount"),
         o_cashback=F.col("cashback"),
+        mask=F.when(_write_buckets() == 0, F.lit(STD)).otherwise(_write_buckets()),
     )
     # Reversal parts against posts booked earlier in the batch.
     batch_part_events = _shape(
@@ -162,6 +190,8 @@ def fold_events(
         o_txn_id=F.col("reference"),
         o_txn_ts=F.col("txn_ts"),
         o_amount=F.col("amount"),
+        # Same buckets as the post it reverses, so both land in the same fold group.
+        mask=_read_buckets(rules).bitwiseOR(_write_buckets()),
     )
     # Balance probes for replies to reversals and retries, in the requester's own client.
     probe_ids = book.where(F.col("route") == ROUTE_REVERSE).select("request_id").unionByName(retry_ids.select("request_id"))
@@ -180,6 +210,7 @@ def fold_events(
         partner=F.col("partner"),
         reference=F.col("reference"),
         client_code=F.col("client_code"),
+        mask=_read_buckets(rules),
     )
     return post_events.unionByName(ledger_part_events).unionByName(batch_part_events).unionByName(probe_events)
 
@@ -204,10 +235,20 @@ def ledger_totals(ledger: DataFrame, dicts: Dictionaries, rules: CashbackRules)
         total("ch_capx").alias("s_capx"),
     )
     days = live.where(F.col("ch_capx")).groupBy("client_code", F.to_date("txn_ts").alias("day")).agg(F.sum("cashback").alias("s_capx"))
-    return _shape(months, g_client=F.col("client_code"), phase=F.lit(0), kind=F.lit("seed_month"), month=F.col("month"),
-                  s_std=F.col("s_std"), s_eco_a=F.col("s_eco_a"), s_eco_b=F.col("s_eco_b"), s_capx=F.col("s_capx")).unionByName(
-        _shape(days, g_client=F.col("client_code"), phase=F.lit(0), kind=F.lit("seed_day"), day=F.col("day"), s_capx=F.col("s_capx"))
-    )
+    zero4 = F.lit(0).cast("decimal(21,4)")
+    seed = {"g_client": F.col("client_code"), "phase": F.lit(0), "kind": F.lit("seed_month"), "month": F.col("month")}
+    per_bucket = [
+        _shape(months, **seed, s_std=F.col("s_std"), s_eco_a=zero4, s_eco_b=zero4, s_capx=zero4, mask=F.lit(STD)),
+        _shape(months, **seed, s_std=zero4, s_eco_a=F.col("s_eco_a"), s_eco_b=zero4, s_capx=zero4, mask=F.lit(ECO_A)),
+        _shape(months, **seed, s_std=zero4, s_eco_a=zero4, s_eco_b=F.col("s_eco_b"), s_capx=zero4, mask=F.lit(ECO_B)),
+        _shape(months, **seed, s_std=zero4, s_eco_a=zero4, s_eco_b=zero4, s_capx=F.col("s_capx"), mask=F.lit(CAPX)),
+        _shape(days, g_client=F.col("client_code"), phase=F.lit(0), kind=F.lit("seed_day"), day=F.col("day"), s_capx=F.col("s_capx"),
+               mask=F.lit(CAPX)),
+    ]
+    out = per_bucket[0]
+    for df in per_bucket[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def seed_events_from_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
@@ -217,6 +258,7 @@ def seed_events_from_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
         F.col("g_client").alias("_dc"), F.col("as_of").alias("_dd")
     ).distinct()
     months = totals.where(F.col("kind") == "seed_month").join(clients, F.col("g_client") == F.col("_c"), "left_semi")
+    # Seed rows without a total are dropped: they cannot change any price.
     days = totals.where(F.col("kind") == "seed_day").join(
         needed_days, (F.col("g_client") == F.col("_dc")) & (F.col("day") == F.col("_dd")), "left_semi"
     )
@@ -277,7 +319,7 @@ def make_fold(rules: CashbackRules):
         for pdf in batches:
             out = []
             for e in pdf.itertuples(index=False):
-                k = (e.g_client, e.g_ref)
+                k = (e.g_client, e.g_ref, e.g_part)
                 if k != key:
                     key = k
                     state = _ClientState(known=e.g_client is not None)
@@ -330,10 +372,46 @@ def make_fold(rules: CashbackRules):
     return fold
 
 
+def _closure(masks: Column, bit: int) -> Column:
+    """The bucket set connected to ``bit`` through the client's event bucket sets."""
+    comp = F.lit(bit)
+    for _ in BUCKETS:
+        comp = F.aggregate(F.filter(masks, lambda m: m.bitwiseAND(comp) != 0), comp, lambda acc, m: acc.bitwiseOR(m))
+    return comp
+
+
+def split_by_bucket_groups(events: DataFrame) -> DataFrame:
+    """Adds ``g_part``: the connected group of totals buckets an event belongs to within its client.
+
+    Two events of a client interact only through a bucket one writes and the other reads, so the
+    connected components of the buckets its events touch are independent recurrences and can be
+    folded in separate tasks. A client has at most 16 distinct bucket sets, so the per-client set
+    collected here is bounded whatever the client's volume.
+    """
+    sets = events.where(F.col("g_client").isNotNull() & (F.col("phase") == 1)).groupBy(F.col("g_client").alias("_k")).agg(
+        F.collect_set("mask").alias("_masks")
+    )
+    comps = sets.select(
+        "_k",
+        *[_closure(F.col("_masks"), b).alias(f"_c{b}") for b in BUCKETS],
+        F.aggregate(F.col("_masks"), F.lit(0), lambda acc, m: acc.bitwiseOR(m)).alias("_touched"),
+    )
+    joined = events.join(comps, F.col("g_client") == F.col("_k"), "left")
+    part = F.lit(0)
+    for b in reversed(BUCKETS):
+        part = F.when(F.col("mask").bitwiseAND(F.lit(b)) != 0, F.col(f"_c{b}")).otherwise(part)
+    keep = F.col("g_client").isNull() | (F.col("phase") == 1) | (F.col("mask").bitwiseAND(F.col("_touched")) != 0)
+    return (
+        joined.where(keep)
+        .withColumn("g_part", F.when(F.col("g_client").isNull(), F.lit(0)).otherwise(part))
+        .drop("_k", "_touched", *[f"_c{b}" for b in BUCKETS])
+    )
+
+
 def run_fold(events: DataFrame, rules: CashbackRules) -> DataFrame:
-    """Partition events by client, order them, and fold each client's events in sequence."""
-    ordered = events.repartition("g_client", "g_ref").sortWithinPartitions(
-        "g_client", "g_ref", "phase", "ord_ts", "ord_id", "ord_sub", "o_txn_ts", "o_amount", "o_cashback"
+    """Split each client into independent bucket groups, order each group's events, and fold them in sequence."""
+    ordered = split_by_bucket_groups(events).repartition("g_client", "g_ref", "g_part").sortWithinPartitions(
+        "g_client", "g_ref", "g_part", "phase", "ord_ts", "ord_id", "ord_sub", "o_txn_ts", "o_amount", "o_cashback"
     )
     return ordered.mapInPandas(make_fold(rules), FOLD_OUTPUT)
 
