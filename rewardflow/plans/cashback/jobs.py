@@ -236,3 +236,19 @@ def run_booking(spark: SparkSession, tables_dir: str, out_root: str, rules: Cash
 def post_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The booking job end to end, writing into a fresh run folder under the checkpoint root."""
     return run_booking(spark, tables_dir, scratch_path(spark, "cashback-booking"))
+
+
+def client_statement(ledger: DataFrame, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
+    """Per client, month and channel: live cashback, rows and reversals (for statements and reconciliation)."""
+    live = ledger.where(F.col("client_code").isNotNull() & pricing.is_live(rules))
+    return live.groupBy("client_code", F.trunc(F.to_date("txn_ts"), "month").alias("month"), "channel").agg(
+        F.sum("cashback").cast("decimal(31,4)").alias("cashback"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("is_return") == 1).alias("reversals"),
+    )
+
+
+def cashback_client_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement per client and channel over the ledger after booking the request batch."""
+    c = CashbackInputs(spark, tables_dir)
+    return client_statement(c.ledger.unionByName(post_replay(spark, tables_dir)), c.rules)

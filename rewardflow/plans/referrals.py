@@ -246,6 +246,13 @@ def referral_reward_sync(spark: SparkSession, tables_dir: str, output_path: str
     return spark.read.parquet(path)
 
 
+def referral_reward_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the rows a sync inserts or updates: the change feed for systems downstream of the reward table."""
+    t = Tables(spark, tables_dir)
+    legs = reward_legs(t.referral_invites, t.bank_customers, DEFAULT_AS_OF, DEFAULT_CHANGE_DATE)
+    return sync_rewards(t.referral_rewards, legs).where(F.col("action") != "unchanged")
+
+
 def paid_referral_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return paid_history(t.referral_payments, t.referral_members)

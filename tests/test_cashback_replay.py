@@ -156,3 +156,14 @@ def test_bonus_is_added_after_the_caps(spark, odd):
     got = amounts(jobs.CashbackInputs(spark, odd, bonus=bonus))
     assert all(got[i] == [q + Decimal("1.5") for q in quotes[i]] for i in chosen)
     assert all(got[i] == quotes[i] for i in quotes if i not in chosen)
+
+
+def test_client_statement_adds_up_the_ledger(spark, odd):
+    c = jobs.CashbackInputs(spark, odd)
+    ledger = c.ledger.unionByName(jobs.post_replay(spark, odd))
+    st = jobs.client_statement(ledger)
+    live = ledger.where(F.col("client_code").isNotNull() & ~F.col("row_status").eqNullSafe("D"))
+    total = live.agg(F.sum("cashback").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    got = st.agg(F.sum("cashback").alias("s"), F.sum("rows").alias("n")).first()
+    assert (got.s, got.n) == (total.s, total.n)
+    assert st.groupBy("client_code", "month", "channel").count().where("count > 1").count() == 0

@@ -80,3 +80,9 @@ def test_sync_keeps_every_target_row(spark, odd, tmp_path):
     out = referrals.referral_reward_sync(spark, odd, output_path=str(tmp_path / "v1"))
     target = spark.read.parquet(f"{odd}/referral_rewards.parquet")
     assert out.where("action <> 'inserted'").count() == target.count()
+
+
+def test_changes_are_the_inserted_and_updated_rows(spark, odd, tmp_path):
+    full = referrals.referral_reward_sync(spark, odd, output_path=str(tmp_path / "v1"))
+    changes = referrals.referral_reward_changes(spark, odd)
+    assert changes.count() == full.where("action <> 'unchanged'").count()
