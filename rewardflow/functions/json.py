@@ -39,11 +39,6 @@ def field_as_text(variant: Column, key: str) -> Column:
     return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
 
 
-def field_as_json(variant: Column, key: str) -> Column:
-    """A top-level field as JSON text (``"7"`` for a string, ``7`` for a number); NULL if absent."""
-    return F.to_json(F.try_variant_get(variant, f"$.{key}", "variant"))
-
-
 def string_object(pairs: list[tuple[str, Column]]) -> Column:
     """A JSON object whose values are the columns as JSON strings, or JSON null for NULL."""
     args = []

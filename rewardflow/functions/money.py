@@ -6,15 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round_money(value: Column, places: int = 2) -> Column:
-    """Round a decimal half away from zero (Spark's ``round`` is HALF_UP on decimals)."""
-    return F.round(value, places)
-
-
 def percent_of(amount: Column, pct: Column) -> Column:
-    """``amount * pct / 100`` computed exactly on decimals and rounded to cents."""
+    """``amount * pct / 100`` computed exactly on decimals and rounded half away from zero to cents
+    (Spark's ``round`` is HALF_UP on decimals)."""
     return F.round(amount * pct / F.lit(100), 2)
-
-
-def zero_if_null(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))

@@ -1,4 +1,4 @@
-"""Text helpers: display names, key-derived ids, integer text."""
+"""Text helpers: display names and key-derived ids."""
 
 from __future__ import annotations
 
@@ -17,11 +17,3 @@ def uuid_from_key(*parts: Column) -> Column:
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
     )
-
-
-INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
-
-
-def parse_int_text(value: Column) -> Column:
-    """Integer value of text made of optional spaces, an optional minus and digits; else NULL."""
-    return F.when(value.rlike(INTEGER_TEXT), F.trim(value).try_cast("int"))

@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rewardflow.plans.cashback import jobs
 from rewardflow.schemas import CASHBACK_LEDGER, CASHBACK_REQUESTS, LOYALTY_INDICATORS

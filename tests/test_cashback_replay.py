@@ -6,7 +6,6 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,10 +17,6 @@ LEDGER = ["txn_id", "txn_ts", "reference", "client_code", "amount", "cashback",
           "user_channel", "row_status"]
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
 def brute_force_replay(spark, folder):
     """Book requests one at a time, recomputing every total from all ledger rows before each one."""
     c = jobs.CashbackInputs(spark, folder)
