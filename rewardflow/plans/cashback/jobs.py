@@ -205,8 +205,9 @@ def post_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_booking(spark: SparkSession, tables_dir: str, out_root: str, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
     """The booking job: book a request batch and answer every request, safely restartable.
 
-    Writes under ``out_root``: ``ledger`` (the old ledger plus the booked rows, a new version; the
-    version being read is never overwritten), ``rejects`` (quarantined requests with their reason),
+    Writes under ``out_root``: ``ledger_added`` (only the rows this run books; the new ledger
+    version is the ledger that was read plus these files, see ``ledger_after``, so no existing
+    file is copied or overwritten), ``rejects`` (quarantined requests with their reason),
     ``replies`` (one JSON reply per request) and finally ``outcomes``. A run whose ``outcomes``
     were committed is not booked again: a restart returns the stored outcomes.
     """
@@ -215,7 +216,7 @@ def run_booking(spark: SparkSession, tables_dir: str, out_root: str, rules: Cash
         return spark.read.parquet(f"{root}/outcomes")
     run = BookingRun(CashbackInputs(spark, tables_dir, rules))
     c = run.c
-    c.ledger.unionByName(run.appended()).write.mode("overwrite").parquet(f"{root}/ledger")
+    run.appended().write.mode("overwrite").parquet(f"{root}/ledger_added")
     c.rejects().join(c.classified().select("request_id", *[n for n in c.requests.columns if n != "request_id"]), "request_id").write.mode(
         "overwrite"
     ).parquet(f"{root}/rejects")
@@ -233,6 +234,12 @@ def run_booking(spark: SparkSession, tables_dir: str, out_root: str, rules: Cash
     return spark.read.parquet(f"{root}/outcomes")
 
 
+def ledger_after(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """The ledger version a committed booking run produced: the ledger it read plus the rows it added."""
+    base = Tables(spark, tables_dir).cashback_ledger
+    return base.unionByName(spark.read.schema(base.schema).parquet(f"{out_root.rstrip('/')}/ledger_added"))
+
+
 def post_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The booking job end to end, writing into a fresh run folder under the checkpoint root."""
     return run_booking(spark, tables_dir, scratch_path(spark, "cashback-booking"))

@@ -122,11 +122,11 @@ def test_booking_job_is_complete_and_restartable(spark, odd, tmp_path):
     assert first.count() == n_requests == first.select("request_id").distinct().count()
     old = spark.read.parquet(f"{odd}/cashback_ledger.parquet").count()
     booked = jobs.post_replay(spark, odd).count()
-    assert spark.read.parquet(f"{out}/ledger").count() == old + booked
+    assert jobs.ledger_after(spark, odd, out).count() == old + booked
     assert spark.read.parquet(f"{out}/replies").count() == n_requests
     again = jobs.run_booking(spark, odd, out)
     assert again.count() == n_requests
-    assert spark.read.parquet(f"{out}/ledger").count() == old + booked
+    assert jobs.ledger_after(spark, odd, out).count() == old + booked
 
 
 def test_replies_cover_bookings(spark, sf01):
