@@ -308,7 +308,17 @@ def grade_backfill_lookback(spark: SparkSession, tables_dir: str, now: datetime
     return backfill_rewards(_events(spark, tables_dir), backfill_window_start(now), now)
 
 
-def grade_student_rewards(spark: SparkSession, tables_dir: str, start: datetime = DISPUTE_START) -> DataFrame:
-    """Rewards of the three busiest students since the start date, for dispute checks."""
+def grade_student_rewards(
+    spark: SparkSession, tables_dir: str, start: datetime = DISPUTE_START, debug_path: str | None = None
+) -> DataFrame:
+    """Rewards of the three busiest students since the start date, for dispute checks.
+
+    The rows are written to a separate debug table (``debug_path``, or a fresh folder under the
+    checkpoint root), never to the reward table, and read back from there.
+    """
+    from rewardflow.session import scratch_path
+
     events = _events(spark, tables_dir)
-    return student_rewards(events, top_students(events), start)
+    path = debug_path or scratch_path(spark, "grade-dispute-debug")
+    student_rewards(events, top_students(events), start).write.mode("overwrite").parquet(path)
+    return spark.read.schema(GRADE_REWARD).parquet(path)
