@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Rule dictionaries and other side tables are broadcast only when they are proven this small.
 BROADCAST_ROW_LIMIT = 200_000
+# Keys of a request batch (an id and one or two short strings per row) are broadcast up to this many rows.
+BATCH_KEYS_ROW_LIMIT = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

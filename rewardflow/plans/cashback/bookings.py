@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rewardflow.functions.json import string_object
 from rewardflow.functions.timefmt import utc_date
+from rewardflow.operators.relational import BATCH_KEYS_ROW_LIMIT, checked_broadcast
 from rewardflow.plans.cashback.requests import ROUTE_DENIED, ROUTE_POST, ROUTE_QUOTE, ROUTE_REVERSE
 from rewardflow.plans.cashback.rules import DEFAULT_RULES, CashbackRules
 
@@ -31,15 +32,17 @@ def detect_retries(
     reqs = classified.where(F.col("route").isin(ROUTE_POST, ROUTE_REVERSE)).select(
         "request_id", "reference", "is_reverse", "route", utc_date(F.col("received_at")).alias("_day")
     )
+    # The batch's keys are the build side (broadcast when proven small), so the ledger is streamed
+    # through the join instead of being shuffled.
+    keys = checked_broadcast(reqs.select("request_id", "reference", "route", "_day"), BATCH_KEYS_ROW_LIMIT)
     postings = ledger.where(F.col("is_return") == 0).select(F.col("txn_id").alias("_l_txn"), F.to_date("txn_ts").alias("_l_day"))
-    reversals = ledger.where(F.col("is_return") == 1).select(F.col("txn_id").alias("_r_txn")).distinct()
-    post_hit = reqs.where(F.col("route") == ROUTE_POST).join(
-        postings,
+    reversals = ledger.where(F.col("is_return") == 1).select(F.col("txn_id").alias("_r_txn"))
+    post_hit = postings.join(
+        keys.where(F.col("route") == ROUTE_POST),
         (F.col("reference") == F.col("_l_txn")) & (F.col("_l_day") >= F.date_sub(F.col("_day"), rules.retry_days)),
-        "left_semi",
-    )
-    rev_hit = reqs.where(F.col("route") == ROUTE_REVERSE).join(reversals, F.col("reference") == F.col("_r_txn"), "left_semi")
-    hits = post_hit.unionByName(rev_hit).select("request_id", F.lit(True).alias("_in_ledger"))
+    ).select("request_id")
+    rev_hit = reversals.join(keys.where(F.col("route") == ROUTE_REVERSE), F.col("reference") == F.col("_r_txn")).select("request_id")
+    hits = post_hit.unionByName(rev_hit).distinct().select("request_id", F.lit(True).alias("_in_ledger"))
     # The first request per (reference, direction) as a partial aggregate joined back, so a
     # reference repeated very often collapses map-side instead of being sorted in one task.
     firsts = reqs.groupBy(F.col("reference").alias("_f_ref"), F.col("route").alias("_f_route")).agg(F.min("request_id").alias("_first"))
@@ -85,9 +88,11 @@ def reject_requests(classified: DataFrame, latest: DataFrame, ledger: DataFrame,
         .select("request_id", F.lit("tied_snapshot").alias("reason"))
     )
     zero = in_app_originals(ledger, rules).where(F.col("amount") == 0).select(F.col("txn_id").alias("_z_txn"))
+    rev_keys = checked_broadcast(priceable.where(F.col("route") == ROUTE_REVERSE).select("request_id", "reference"), BATCH_KEYS_ROW_LIMIT)
     zero_rev = (
-        priceable.where(F.col("route") == ROUTE_REVERSE)
-        .join(zero, F.col("reference") == F.col("_z_txn"), "left_semi")
+        zero.join(rev_keys, F.col("reference") == F.col("_z_txn"))
+        .select("request_id")
+        .distinct()
         .select("request_id", F.lit("zero_original").alias("reason"))
     )
     return bad.unionByName(tied).unionByName(zero_rev)
@@ -108,7 +113,8 @@ def reversal_amounts(refund: Column, o_amount: Column, o_cashback: Column) -> tu
 def reversal_rows(reversals: DataFrame, ledger: DataFrame, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
     """Negative ledger rows for new reversal requests, one per stored in-app original with a positive amount."""
     o = in_app_originals(ledger, rules).where(F.col("amount") > 0).select(*[F.col(c).alias(f"o_{c}") for c in LEDGER_COLUMNS])
-    j = reversals.select("request_id", "reference", F.col("amount").alias("refund")).join(o, F.col("reference") == F.col("o_txn_id"))
+    refunds = checked_broadcast(reversals.select("request_id", "reference", F.col("amount").alias("refund")), BATCH_KEYS_ROW_LIMIT)
+    j = o.join(refunds, F.col("reference") == F.col("o_txn_id"))
     cashback, percent = reversal_amounts(F.col("refund"), F.col("o_amount"), F.col("o_cashback"))
     return j.select(
         "request_id",

@@ -95,7 +95,11 @@ class CashbackInputs:
         )
         if self._frozen is not None:
             events = events.checkpoint(eager=True)
-        totals = self.totals if self.totals is not None else replay.ledger_totals(self.ledger, self.dicts, self.rules)
+        if self.totals is not None:
+            totals = self.totals
+        else:
+            clients = events.where(F.col("g_client").isNotNull()).select(F.col("g_client").alias("client_code"))
+            totals = replay.ledger_totals(self.ledger, self.dicts, self.rules, clients)
         return replay.run_fold(events.unionByName(replay.seed_events_from_totals(totals, events)), self.rules)
 
     def quotes(self, as_of: date) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardflow.functions.timefmt import utc_date
-from rewardflow.operators.relational import first_per_key
+from rewardflow.operators.relational import BATCH_KEYS_ROW_LIMIT, checked_broadcast, first_per_key
 from rewardflow.plans.cashback.bookings import reply_json
 from rewardflow.plans.cashback.requests import ROUTE_POST, ROUTE_QUOTE, ROUTE_REVERSE
 from rewardflow.plans.cashback.rules import DEFAULT_RULES, CashbackRules
@@ -22,14 +22,14 @@ def retry_matches(classified: DataFrame, retries: DataFrame, ledger: DataFrame,
     That is the matching ledger row with the smallest timestamp, or else the first row booked by
     the earliest earlier request of the same reference and direction.
     """
-    r = retries.join(classified.select("request_id", "route", "received_at"), "request_id")
+    r = checked_broadcast(retries.join(classified.select("request_id", "route", "received_at"), "request_id"), BATCH_KEYS_ROW_LIMIT)
     led = ledger.select(
         F.col("txn_id").alias("_txn"), F.col("is_return").alias("_ret"), F.col("txn_ts").alias("_ts"),
         F.col("cashback").alias("_cb"), F.col("percent").alias("_pct"),
     )
     window_ok = (F.col("route") == ROUTE_REVERSE) | (F.to_date("_ts") >= F.date_sub(utc_date(F.col("received_at")), rules.retry_days))
     from_ledger = first_per_key(
-        r.join(led, (F.col("reference") == F.col("_txn")) & (F.col("_ret") == F.col("is_reverse")) & window_ok),
+        led.join(r, (F.col("reference") == F.col("_txn")) & (F.col("_ret") == F.col("is_reverse")) & window_ok),
         ["request_id"],
         [F.col("_ts"), F.col("_cb"), F.col("_pct")],
     ).select("request_id", F.col("_cb").alias("l_cashback"), F.col("_pct").alias("l_percent"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rewardflow.functions.timefmt import utc_date
-from rewardflow.operators.relational import first_per_key
+from rewardflow.operators.relational import BATCH_KEYS_ROW_LIMIT, checked_broadcast, first_per_key
 from rewardflow.plans.cashback import posting
 from rewardflow.plans.cashback.bookings import in_app_originals
 from rewardflow.plans.cashback.pricing import is_live
@@ -152,7 +152,7 @@ def fold_events(
     )
     # Reversal parts against stored originals, each routed to the original's client.
     originals = in_app_originals(ledger, rules).where(F.col("amount") > 0)
-    ledger_parts = revs.join(originals, F.col("r_ref") == F.col("txn_id"))
+    ledger_parts = originals.join(checked_broadcast(revs, BATCH_KEYS_ROW_LIMIT), F.col("r_ref") == F.col("txn_id"))
     ledger_parts = _channel_flags(ledger_parts, F.col("channel"), dicts, rules)
     rev_order = {"phase": F.lit(1), "ord_ts": F.col("r_at"), "ord_id": F.col("r_id"), "ord_sub": F.lit(1)}
     ledger_part_events = _shape(
@@ -215,16 +215,18 @@ def fold_events(
     return post_events.unionByName(ledger_part_events).unionByName(batch_part_events).unionByName(probe_events)
 
 
-def ledger_totals(ledger: DataFrame, dicts: Dictionaries, rules: CashbackRules) -> DataFrame:
+def ledger_totals(ledger: DataFrame, dicts: Dictionaries, rules: CashbackRules, clients: DataFrame | None = None) -> DataFrame:
     """Live cashback per client and month (per bucket) and per client and day on the capped partner.
 
     Partial aggregates, so totals of a base ledger and of rows booked later can be stored
-    separately and added up.
+    separately and added up. ``clients`` (one column ``client_code``) restricts the ledger to the
+    clients a batch touches before aggregating; it is joined as a size-checked broadcast.
     """
-    live = _channel_flags(
-        ledger.where(F.col("client_code").isNotNull() & is_live(rules)).select("client_code", "txn_ts", "cashback", "channel"),
-        F.col("channel"), dicts, rules,
-    )
+    rows = ledger.where(F.col("client_code").isNotNull() & is_live(rules)).select("client_code", "txn_ts", "cashback", "channel")
+    if clients is not None:
+        keys = checked_broadcast(clients.select(F.col("client_code").alias("_batch_client")).distinct(), BATCH_KEYS_ROW_LIMIT)
+        rows = rows.join(keys, F.col("client_code") == F.col("_batch_client"), "left_semi")
+    live = _channel_flags(rows, F.col("channel"), dicts, rules)
     zero = F.lit(0).cast("decimal(21,4)")
 
     def total(flag: str) -> Column:
