@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rule dictionaries and other side tables are broadcast only when they are proven this small.
@@ -26,22 +26,26 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def newest_rows(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
     """Rows whose ``order_col`` equals the greatest non-NULL value of their key; ties all survive.
 
-    Rows with a NULL key or NULL order value never survive.
+    Rows with a NULL key or NULL order value never survive. The newest value per key is a partial
+    aggregate joined back, so a key holding a large share of the rows is never sorted in one task
+    (a skewed join side is split by AQE).
     """
     keys = [key] if isinstance(key, str) else key
-    w = Window.partitionBy(*keys)
-    return (
-        df.where(F.col(order_col).isNotNull() & reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        .withColumn("__newest", F.max(order_col).over(w))
-        .where(F.col(order_col) == F.col("__newest"))
-        .drop("__newest")
-    )
+    valid = df.where(F.col(order_col).isNotNull() & reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    newest = valid.groupBy(*[F.col(k).alias(f"_nk_{k}") for k in keys]).agg(F.max(order_col).alias("_newest"))
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_nk_{k}") for k in keys]) & (F.col(order_col) == F.col("_newest"))
+    return valid.join(newest, cond).select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key, the first in ``order`` (``DISTINCT ON`` with an ordering)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    """One row per key: the first by ``order`` (ascending sort keys, NULLs last); ties pick any.
+
+    ``DISTINCT ON`` with an ordering, written as ``min_by`` over a sort struct, so rows combine
+    map-side and a key holding a large share of the rows is never gathered or sorted in one task.
+    """
+    sort = F.struct(*[x for i, c in enumerate(order) for x in (c.isNull().alias(f"_n{i}"), c.alias(f"_v{i}"))])
+    best = df.groupBy(*[F.col(k).alias(f"_fk_{k}") for k in keys]).agg(F.min_by(F.struct(*[F.col(c) for c in df.columns]), sort).alias("_best"))
+    return best.select("_best.*")
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def booking_replies(
     post_bal = rows.where(F.col("seq") == 0).select("request_id", "bal_today", "bal_lifetime", "bal_used")
     probe_bal = fold_output.where(F.col("out_kind") == "balance").select("request_id", "bal_today", "bal_lifetime", "bal_used")
     bal = post_bal.unionByName(probe_bal).withColumnRenamed("request_id", "_bal_id")
-    caps = first_per_key(profile, ["request_id"], [F.col("client_code").asc_nulls_last(), F.col("tier").asc_nulls_last()]).select(
+    caps = first_per_key(profile, ["request_id"], [F.col("client_code"), F.col("tier")]).select(
         F.col("request_id").alias("_c_id"), F.col("capx_daily_cap"), F.col("capx_lifetime_cap")
     )
     df = (

@@ -196,7 +196,7 @@ def fold_events(
     # Balance probes for replies to reversals and retries, in the requester's own client.
     probe_ids = book.where(F.col("route") == ROUTE_REVERSE).select("request_id").unionByName(retry_ids.select("request_id"))
     probe_profile = first_per_key(
-        profile.join(probe_ids, "request_id", "left_semi"), ["request_id"], [F.col("client_code").asc_nulls_last(), F.col("tier").asc_nulls_last()]
+        profile.join(probe_ids, "request_id", "left_semi"), ["request_id"], [F.col("client_code"), F.col("tier")]
     )
     probe_events = _shape(
         probe_profile,

@@ -34,7 +34,7 @@ def resolve_cities(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
     hits = first_per_key(
         gazetteer.select(F.col("city").alias("_g_city"), "lat", "lng", "rank", "sub_code"),
         ["_g_city"],
-        [F.col("rank").asc_nulls_last(), F.col("sub_code").asc_nulls_last(), F.col("lat"), F.col("lng")],
+        [F.col("rank"), F.col("sub_code"), F.col("lat"), F.col("lng")],
     )
     return cities.join(hits, F.col("city") == F.col("_g_city"), "left").select("city", "lat", "lng")
 

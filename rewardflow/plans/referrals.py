@@ -95,7 +95,7 @@ def sync_rewards(target: DataFrame, legs: DataFrame) -> DataFrame:
     source = first_per_key(
         legs,
         ["referral_id", "customer_id"],
-        [(F.col("event_type") == INVITER_EVENT).desc(), F.col("client_code").asc_nulls_last(), F.col("counterpart_name").asc_nulls_last()],
+        [F.col("event_type") != INVITER_EVENT, F.col("client_code"), F.col("counterpart_name")],
     )
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns])
     t = target.withColumn("_t", F.lit(True))
