@@ -276,18 +276,22 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eligible_grade_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade-change events that can earn or claw back a reward."""
     return eligible(_events(spark, tables_dir))
 
 
 def grade_mark_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New mark, old mark and maximum of each eligible event, with an error for unreadable marks."""
     return extract_marks(eligible(_events(spark, tables_dir))).select("event_uuid", "new_mark", "old_mark", "mark_max", "error")
 
 
 def grade_reward_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payable reward row of every eligible, readable event with a student."""
     return reward_rows(_events(spark, tables_dir))
 
 
 def grade_reward_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible events that cannot be booked, with the reason (accepted plus rejected equals eligible)."""
     return error_reasons(_events(spark, tables_dir))
 
 

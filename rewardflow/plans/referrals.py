@@ -254,21 +254,25 @@ def referral_reward_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paid_referral_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows for paid friends-programme rewards, with payout details and the counterpart's name."""
     t = Tables(spark, tables_dir)
     return paid_history(t.referral_payments, t.referral_members)
 
 
 def pending_activation_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows for activation rewards still owed to invitees of the friends programme."""
     t = Tables(spark, tables_dir)
     return pending_activation(t.referral_members, Dictionaries(t.lookup_dict).referral_types())
 
 
 def pending_invite_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows for invitation rewards still owed to inviters of the friends programme."""
     t = Tables(spark, tables_dir)
     return pending_invite(t.referral_members, Dictionaries(t.lookup_dict).referral_types())
 
 
 def partner_referral_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner-programme rewards in the shared history shape, one row per kept payout."""
     return partner_history(Tables(spark, tables_dir).referral_rewards)
 
 
