@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from rewardflow.functions.geohash import geohash
 from rewardflow.operators.relational import checked_broadcast, first_per_key
-from rewardflow.plans.cashback.rules import Dictionaries
+from rewardflow.plans.dictionaries import Dictionaries
 from rewardflow.schemas import PLACES
 from rewardflow.session import scratch_path
 from rewardflow.sources.files import read_csv, read_partitioned, write_partitioned

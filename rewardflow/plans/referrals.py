@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rewardflow.functions.text import full_name, uuid_from_key
 from rewardflow.operators.relational import explode_matching, first_per_key, union_distinct
-from rewardflow.plans.cashback.rules import Dictionaries
+from rewardflow.plans.dictionaries import Dictionaries
 from rewardflow.schemas import HISTORY, REFERRAL_REWARDS
 from rewardflow.session import scratch_path
 from rewardflow.sources.tables import Tables
