@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rewardflow.functions.geohash import geohash
-from rewardflow.operators.relational import checked_broadcast, first_per_key
+from rewardflow.operators.relational import first_per_key
 from rewardflow.plans.dictionaries import Dictionaries
 from rewardflow.schemas import PLACES
 from rewardflow.session import scratch_path
@@ -23,7 +23,6 @@ PRECISION = 4
 # Coordinates used by the simple repair when a place has none.
 DEFAULT_LAT = 40.7306
 DEFAULT_LNG = -73.9352
-MAX_CELLS = 1 << (5 * PRECISION)
 
 WEATHER_COLUMNS = ["lng", "lat", "avg_tmpr_f", "avg_tmpr_c", "wthr_date"]
 
@@ -78,7 +77,9 @@ def enrich(places: DataFrame, gazetteer: DataFrame, weather: DataFrame) -> DataF
     """Repaired places with their cell and the cell's reading; all weather NULL without a match."""
     repaired = repair_coordinates(places, resolve_cities(places, gazetteer))
     cells = with_cell(repaired, "latitude", "longitude")
-    per_cell = checked_broadcast(weather_per_cell(weather).withColumnRenamed("geohash", "_w_cell"), MAX_CELLS)
+    # One row per cell, and a precision-4 cell id has 20 bits: the side is at most 2^20 rows of
+    # six narrow columns whatever the weather volume, so it is broadcast without a counting pass.
+    per_cell = F.broadcast(weather_per_cell(weather).withColumnRenamed("geohash", "_w_cell"))
     return cells.join(per_cell, F.col("geohash") == F.col("_w_cell"), "left").drop("_w_cell")
 
 
