@@ -11,7 +11,7 @@ from rewardflow.plans.cashback import bookings, outcomes, pricing, replay
 from rewardflow.plans.cashback.requests import classified_requests
 from rewardflow.plans.cashback.rules import DEFAULT_AS_OF, DEFAULT_RULES, CashbackRules, Dictionaries
 from rewardflow.operators.relational import first_per_key
-from rewardflow.session import checkpoint_root, scratch_path
+from rewardflow.session import checkpointed, scratch_path
 from rewardflow.sources.storage import is_committed
 from rewardflow.sources.tables import Tables
 
@@ -42,10 +42,9 @@ class CashbackInputs:
         each is computed once and later stages (and retries after a lost executor) start from
         the written copy instead of the whole lineage.
         """
-        checkpoint_root(self.spark)
         self._frozen = {}
         for name in ("classified", "profile", "retries", "rejects"):
-            self._frozen[name] = getattr(self, name)().checkpoint(eager=True)
+            self._frozen[name] = checkpointed(getattr(self, name)())
         return self
 
     def _get(self, name: str, build) -> DataFrame:
@@ -94,7 +93,7 @@ class CashbackInputs:
             self.classified(), self.profile(), self.booking_ids(), retry_ids, self.ledger, self.dicts, self.rules
         )
         if self._frozen is not None:
-            events = events.checkpoint(eager=True)
+            events = checkpointed(events)
         if self.totals is not None:
             totals = self.totals
         else:
@@ -179,7 +178,7 @@ class BookingRun:
 
     def __init__(self, inputs: CashbackInputs, as_of: date = DEFAULT_AS_OF):
         self.c = inputs.freeze()
-        self.fold = self.c.replayed().checkpoint(eager=True)
+        self.fold = checkpointed(self.c.replayed())
         self.booked = replay.booked_rows(self.fold)
         self.matches = outcomes.retry_matches(self.c.classified(), self.c.retries(), self.c.ledger, self.booked, self.c.rules)
         self.quotes = self.c.quotes(as_of)
@@ -224,7 +223,7 @@ def run_booking(spark: SparkSession, tables_dir: str, out_root: str, rules: Cash
     c.rejects().join(c.classified().select("request_id", *[n for n in c.requests.columns if n != "request_id"]), "request_id").write.mode(
         "overwrite"
     ).parquet(f"{root}/rejects")
-    outcomes_df = run.outcomes().checkpoint(eager=True)
+    outcomes_df = checkpointed(run.outcomes())
     booked_replies = run.replies().select("request_id", "reply_json")
     quoted = bookings.quote_replies(c.classified(), run.quotes, rules).join(
         outcomes_df.where(F.col("status").isin("denied", "quoted")).select("request_id"), "request_id", "left_semi"

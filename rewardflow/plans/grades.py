@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rewardflow.functions.timefmt import parse_utc_instant
 from rewardflow.schemas import GRADE_REWARD
+from rewardflow.session import checkpointed, scratch_path
 from rewardflow.sources.tables import Tables
 
 # Change kinds, entity types and actions that can earn or claw back a reward.
@@ -236,7 +237,7 @@ def ingest_after_stored_cursor(
     if path_exists(spark, rewards_path):
         cursor = stored_cursor(spark.read.schema(GRADE_REWARD).parquet(rewards_path)).first()["cursor"]
     newer = after_cursor(events, F.lit(cursor).cast("string"))
-    priced = priced_events(newer).checkpoint(eager=True)
+    priced = checkpointed(priced_events(newer))
     reward_columns(expand_errors(priced), change_date, with_error=True).write.mode("append").parquet(errors_path)
     rows = reward_columns(priced.where(F.col("reason").isNull()), change_date)
     rows.write.mode("append").parquet(rewards_path)
@@ -320,7 +321,6 @@ def grade_student_rewards(
     The rows are written to a separate debug table (``debug_path``, or a fresh folder under the
     checkpoint root), never to the reward table, and read back from there.
     """
-    from rewardflow.session import scratch_path
 
     events = _events(spark, tables_dir)
     path = debug_path or scratch_path(spark, "grade-dispute-debug")

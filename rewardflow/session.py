@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rewardflow") -> SparkSession:
@@ -32,11 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor can reach). Only a local-mode session without that setting gets a fresh folder of its
     own, which is then recorded in the session so later calls reuse it.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    existing = sc.getCheckpointDir()
     if configured:
+        if not existing:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
-    existing = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if existing:
         return existing.rstrip("/")
     if not sc.master.startswith("local"):
@@ -46,6 +48,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, with its lineage cut."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

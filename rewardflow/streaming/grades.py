@@ -12,7 +12,7 @@ from rewardflow.functions.timefmt import parse_utc_instant
 from rewardflow.operators.relational import BATCH_KEYS_ROW_LIMIT, checked_broadcast
 from rewardflow.plans import grades
 from rewardflow.schemas import GRADE_REWARD
-from rewardflow.session import scratch_path
+from rewardflow.session import checkpointed, scratch_path
 from rewardflow.sources.tables import read_table_stream
 from rewardflow.streaming.batches import read_all, read_before, write_batch
 
@@ -33,16 +33,16 @@ class GradeBatchPricer:
         self.change_date = change_date
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        priced = grades.priced_events(batch).checkpoint(eager=True)
+        priced = checkpointed(grades.priced_events(batch))
         # Earlier rewards of this batch's events only: the stored ids are streamed past the
         # batch's ids (a size-checked broadcast), so the growing history is scanned, not shuffled.
         batch_ids = checked_broadcast(priced.select(F.col("event_uuid").alias("_batch_id")), BATCH_KEYS_ROW_LIMIT)
         before = read_before(self.spark, f"{self.root}/rewards", batch_id, GRADE_REWARD).select(F.col("event_id").alias("_seen"))
         seen = before.join(batch_ids, F.col("_seen") == F.col("_batch_id"), "left_semi").distinct()
         priced = priced.join(seen, F.col("event_uuid") == F.col("_seen"), "left")
-        priced = priced.withColumn(
+        priced = checkpointed(priced.withColumn(
             "reason", F.when(F.col("reason").isNull() & F.col("_seen").isNotNull(), F.lit("duplicate")).otherwise(F.col("reason"))
-        ).checkpoint(eager=True)
+        ))
         ok = priced.where(F.col("reason").isNull())
         write_batch(grades.reward_columns(ok, self.change_date), f"{self.root}/rewards", batch_id)
         write_batch(grades.reward_columns(grades.expand_errors(priced), self.change_date, with_error=True), f"{self.root}/errors", batch_id)
