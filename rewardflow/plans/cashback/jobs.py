@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.plans.cashback import bookings, outcomes, pricing, replay
-from rewardflow.plans.cashback.requests import classified_requests
+from rewardflow.plans.cashback.requests import classified_requests, screen_requests
 from rewardflow.plans.cashback.rules import DEFAULT_AS_OF, DEFAULT_RULES, CashbackRules, Dictionaries
 from rewardflow.operators.relational import first_per_key
 from rewardflow.session import checkpointed, scratch_path
@@ -109,8 +109,6 @@ class CashbackInputs:
 def request_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags per request: unknown partner, denied card product or merchant category, unreadable parameters."""
     c = CashbackInputs(spark, tables_dir)
-    from rewardflow.plans.cashback.requests import screen_requests
-
     return screen_requests(c.requests, c.dicts).select(
         "request_id", "unknown_partner", "denied_product", "denied_mcc", "bad_params", "denied"
     )
