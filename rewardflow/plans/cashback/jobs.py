@@ -67,7 +67,10 @@ class CashbackInputs:
         return pricing.usage_totals(self.ledger, self.dicts, as_of, self.rules)
 
     def allowance(self, as_of: date) -> DataFrame:
-        return pricing.allowance(self.profile(), self.usage(as_of), self.rules)
+        profile = self.profile()
+        clients = profile.where(F.col("client_code").isNotNull()).select("client_code")
+        usage = pricing.usage_totals(self.ledger, self.dicts, as_of, self.rules, clients)
+        return pricing.allowance(profile, usage, self.rules)
 
     def retries(self) -> DataFrame:
         return self._get("retries", lambda: bookings.detect_retries(self.classified(), self.ledger, self.rules, self.prior))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardflow.functions.money import percent_of
-from rewardflow.operators.relational import newest_rows
+from rewardflow.operators.relational import BATCH_KEYS_ROW_LIMIT, checked_broadcast, newest_rows
 from rewardflow.plans.cashback.rules import (
     DEFAULT_RULES,
     PROGRAMME_CAPPED,
@@ -43,12 +43,16 @@ def _with_excluded_flag(ledger: DataFrame, dicts: Dictionaries) -> DataFrame:
     ).drop("_excluded_channel")
 
 
-def usage_totals(ledger: DataFrame, dicts: Dictionaries, as_of: date, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
+def usage_totals(
+    ledger: DataFrame, dicts: Dictionaries, as_of: date, rules: CashbackRules = DEFAULT_RULES, clients: DataFrame | None = None
+) -> DataFrame:
     """Per non-NULL client: live cashback this month per bucket, lifetime and today on the capped partner.
 
     One conditional aggregate over the ledger. The partial (map-side) aggregation collapses a hot
     client to one row per task before the shuffle, so a client holding a large share of the ledger
-    does not overload one reducer.
+    does not overload one reducer. ``clients`` (a ``client_code`` column) limits the aggregate to
+    the clients a request batch needs; it is joined as a size-checked broadcast, so the ledger is
+    filtered while it is scanned.
     """
     as_of_c = F.lit(as_of).cast("date")
     month_start = F.trunc(as_of_c, "month")
@@ -62,9 +66,11 @@ def usage_totals(ledger: DataFrame, dicts: Dictionaries, as_of: date, rules: Cas
     def total(cond: Column) -> Column:
         return F.sum(F.when(live & cond, cb).otherwise(zero))
 
-    df = _with_excluded_flag(
-        ledger.where(F.col("client_code").isNotNull()).select("client_code", "txn_ts", "cashback", "channel", "row_status"), dicts
-    )
+    rows = ledger.where(F.col("client_code").isNotNull()).select("client_code", "txn_ts", "cashback", "channel", "row_status")
+    if clients is not None:
+        keys = checked_broadcast(clients.select(F.col("client_code").alias("_batch_client")).distinct(), BATCH_KEYS_ROW_LIMIT)
+        rows = rows.join(keys, F.col("client_code") == F.col("_batch_client"), "left_semi")
+    df = _with_excluded_flag(rows, dicts)
     return df.groupBy("client_code").agg(
         total(in_month & ~F.col("_excluded")).alias("month_standard"),
         total(in_month & F.col("channel").isin(*rules.eco_a_channels)).alias("month_eco_a"),
