@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     changes. That takes a logarithmic number of rounds, and joins only ever multiply a row by one.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct()
-    pairs = checkpointed(pairs)
+    pairs = stored(pairs)
     before = None
     while True:
         both = pairs.union(pairs.select("u", "v"))
@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("v").agg(F.min("u").alias("m"))
         joined = large.join(least, "v")
         small = joined.where("u <> m").select(F.col("u").alias("v"), F.col("m").alias("u")).union(least.select("v", F.col("m").alias("u"))).distinct()
-        pairs = checkpointed(small)
+        pairs = stored(small)
         state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "u"))).first()
         if state == before:
             break

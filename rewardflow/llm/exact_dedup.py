@@ -11,8 +11,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus
-from rewardflow.session import checkpointed, scratch_path
+from rewardflow.llm.rows import read_corpus, stored
+from rewardflow.session import scratch_path
 
 
 class DigestIndex:
@@ -50,11 +50,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     * Rows without an id can only stay for a text that no row with an id has; rows that repeat
       both the id and the text that stay are all marked kept. Other columns are ignored.
     """
-    hashed = checkpointed(docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)).alias("digest")))
+    hashed = stored(docs.select(F.col(id_col).alias("doc_id"), F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)).alias("digest")))
     groups = hashed.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     index.append(groups.join(index.entries().hint("merge"), "digest", "left_anti"))
     # Written out, so that the last join shuffles both sides and Spark can split a text with very many copies.
-    resolved = checkpointed(groups.drop("keep_id").join(index.entries().hint("merge"), "digest"))
+    resolved = stored(groups.drop("keep_id").join(index.entries().hint("merge"), "digest"))
     return hashed.join(resolved, "digest").select("doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
 
 

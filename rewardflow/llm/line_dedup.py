@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import once, read_corpus
-from rewardflow.session import checkpointed, scratch_path
+from rewardflow.llm.rows import once, read_corpus, stored
 
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -93,20 +92,17 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, id_col: str
     """
     if least <= 2 * edits:
         raise ValueError("lines must be more than twice as long as the edits allowed")
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("nr", "line")).where(F.length("line") >= least)
     keyed = lines.select(F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"), F.struct("doc_id", "nr").alias("at"), "line")
-    path = scratch_path(spark, "distinct-lines")
-    keyed.groupBy("id", "id2").agg(F.first("line").alias("line"), F.min("at").alias("first"), F.count("*").alias("copies")).write.parquet(path)
-    distinct = spark.read.parquet(path)
+    distinct = stored(keyed.groupBy("id", "id2").agg(F.first("line").alias("line"), F.min("at").alias("first"), F.count("*").alias("copies")))
 
     length = F.length("line")
     kept = distinct.select("id", F.explode(F.array(*segment_keys(F.col("line"), length, edits))).alias("key"))
     asked = distinct.select(F.col("id").alias("other"), F.explode(F.array_distinct(F.array(*probe_keys(F.col("line"), length, edits)))).alias("key"))
     pairs = kept.join(asked, "key").where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
     near = (
-        checkpointed(pairs)
+        stored(pairs)
         .join(distinct.select("id", F.col("id2").alias("a2"), F.col("line").alias("a"), F.col("first").alias("a_first")), "id")
         .join(distinct.select(F.col("id").alias("other"), F.col("id2").alias("b2"), F.col("line").alias("b"), F.col("first").alias("b_first")), "other")
         .where(within_edits(F.col("a"), F.col("b"), edits))
@@ -115,7 +111,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, id_col: str
     resembling = near.select(later.alias("line")).distinct().select("line.*", F.lit(True).alias("resembles"))
 
     found = distinct.select("id", "id2", "first", "copies").join(resembling, ["id", "id2"], "left").where("copies > 1 OR resembles")
-    repeats = keyed.drop("line").join(checkpointed(found), ["id", "id2"]).where("resembles OR at > first").select("at.*").groupBy("doc_id").agg(F.array_sort(F.collect_set("nr")).alias("repeated"))
+    repeats = keyed.drop("line").join(stored(found), ["id", "id2"]).where("resembles OR at > first").select("at.*").groupBy("doc_id").agg(F.array_sort(F.collect_set("nr")).alias("repeated"))
     sizes = docs.select(F.col(id_col).alias("doc_id"), F.size(F.split(text, "\n")).alias("lines")).groupBy("doc_id").agg(F.max("lines").alias("lines"))
     repeats = repeats.withColumnRenamed("doc_id", "of")
     return sizes.join(repeats, F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus, running_total
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import read_corpus, running_total, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS_PER_BLOCK = 4096
@@ -92,7 +91,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), id_col: str = "
       documents of that id; rows without one are mixed like others. Reruns give the same mix.
     """
     spark = docs.sparkSession
-    sized = checkpointed(
+    sized = stored(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),

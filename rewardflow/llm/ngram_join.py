@@ -2,8 +2,8 @@
 
 N-grams are ordered from rare to frequent. Two similar documents must share something at the start of
 that order: one rare n-gram, or two frequent ones that follow each other. Documents are indexed by those
-only. Candidates are checked on their full sets; within a group of near-copies every document is first
-checked against the most typical one, and only what that leaves apart is compared further.
+only. Candidates are checked on their full sets. Within a group of near-copies every document is first checked
+against the most typical one; what that leaves apart is compared by how it differs from that one.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.llm.components import components
-from rewardflow.llm.rows import read_corpus, text_slices
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import read_corpus, stored, text_slices
 
 RARE = 32  # n-grams in more documents than this are indexed in pairs
+# Documents that share less than FAR percent with the typical document are compared with each other directly,
+# those that share at least CLOSE percent by their changes. Two similar documents differ in this share by at
+# most a fifth, so each pair falls into one class or the other.
+CLOSE, FAR = 40, 61
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,11 +106,43 @@ def index_keys(bounds: Bounds, n: int, ordered: int, grams: np.ndarray, counts:
     return np.concatenate([rare, pairs, rest[:0] if enough else rest])
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    left, right = (sets.select(F.col("node").alias(c), F.col("grams").alias(f"{c}_grams")) for c in "ab")
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` with the sizes and full sets of both, what they share, and whether that is enough."""
+    left, right = (sets.select(F.col("node").alias(c), F.col("grams").alias(f"{c}_grams"), F.size("grams").alias(f"{c}_n")) for c in "ab")
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("a_grams", "b_grams")))
-    return both.where(F.col("shared") * 100 >= percent * (F.size("a_grams") + F.size("b_grams") - F.col("shared"))).select("a", "b")
+    union = F.col("a_n") + F.col("b_n") - F.col("shared")
+    return both.withColumn("union", union).withColumn("similar", F.col("shared") * 100 >= percent * F.col("union"))
+
+
+def pairs_by_changes(versions: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents that can be similar, by how each differs from the same typical document.
+
+    ``versions`` has a document ``a``, the typical one ``b``, the size of both sets, ``similar`` and ``changes``:
+    the n-grams that only one of the two has. Two sets differ by the changes that they do not share. So if
+    one of them is not similar to the typical document, they must share at least one change, and all but
+    about half of their changes. Only as many of the rarest as could then all be unshared are looked up.
+    """
+    apart = F.floor(F.col("a_n") * (100 - percent) / percent)
+    # A document that is not similar to the typical one has at least this many changes.
+    strange = F.floor(F.col("b_n") * (100 - percent) / 100) + 1
+
+    def unshared(others: Column) -> Column:
+        """How many changes at most are not shared with a similar document that has ``others`` changes or more."""
+        return F.size("changes") - F.greatest(F.lit(1), F.ceil((F.size("changes") + others - apart) / 2))
+
+    # Two strange documents meet by their first places, a strange and a similar one also by later ones of the strange.
+    sized = versions.select("a", "b", "a_n", "component", "similar", unshared(strange).alias("first"), F.when(F.col("similar"), unshared(strange)).otherwise(unshared(F.lit(1))).alias("later"), "changes")
+    changes = sized.select("a", "b", F.explode("changes").alias("change"))
+    counts = stored(changes.groupBy("b", "change").agg(F.count("*").alias("n")).where("n > 1"))
+    # Changes that no other version has come first in the order; they use up places but need no look-up.
+    known = changes.join(counts, ["b", "change"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "change"))).alias("common"))
+    placed = sized.join(known, ["a", "b"]).withColumn("own", F.size("changes") - F.size("common")).select("*", F.posexplode(F.col("common")["change"]).alias("nr", "change"))
+    keys = stored(placed.where("own + nr <= later").select("a", "b", "a_n", "component", "similar", (F.col("own") + F.col("nr") <= F.col("first")).alias("early"), "change"))
+    one, two = (keys.select("b", "change", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "a_n", "component", "similar", "early")]) for side in ("1", "2"))
+    near = F.least("a_n_1", "a_n_2") * 100 >= percent * F.greatest("a_n_1", "a_n_2")
+    meet = (F.col("similar_1") != F.col("similar_2")) | (F.col("early_1") & F.col("early_2"))
+    met = one.join(two, ["b", "change"]).where((F.col("component_1") < F.col("component_2")) & near & meet)
+    return met.select(F.col("a_1").alias("a"), F.col("a_2").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,40 +197,49 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
                 [pa.array(keys), b.column("node").take(pa.array(row)), b.column("n_shingles").take(pa.array(row)), pa.array(own[row])], names=["key", "node", "n", "own"]
             )
 
-    sets = checkpointed(slim.mapInArrow(summary, f"doc_id {id_type}, n_shingles long, set_key binary, ordered long, grams array<long>"))
+    sets = stored(slim.mapInArrow(summary, f"doc_id {id_type}, n_shingles long, set_key binary, ordered long, grams array<long>"))
     # One document for each distinct set.
     one = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first(F.struct("n_shingles", "ordered", "grams")).alias("s"))
-    nodes = checkpointed(one.select("set_key", "node", "s.*"))
+    nodes = stored(one.select("set_key", "node", "s.*", F.size("s.grams").alias("emitted")))
 
-    grams = nodes.select("node", "n_shingles", "ordered", F.size("grams").alias("emitted"), F.explode("grams").alias("gram"))
+    grams = nodes.select("node", F.explode("grams").alias("gram"))
     # Stored, so that the join shuffles both sides and Spark can split an n-gram of very many documents.
-    shared = checkpointed(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
-    by_node = grams.join(shared, "gram").groupBy("node", "n_shingles", "ordered", "emitted").agg(F.collect_list(F.struct("gram", "n")).alias("shared"))
-    index = checkpointed(by_node.mapInArrow(entries, f"key long, node {id_type}, n long, own double"))
+    shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
+    by_node = grams.join(shared, "gram").groupBy("node").agg(F.collect_list(F.struct("gram", "n")).alias("shared"))
+    by_node = by_node.join(nodes.drop("set_key", "grams"), "node")
+    index = stored(by_node.mapInArrow(entries, f"key long, node {id_type}, n long, own double"))
 
     # The document with the fewest n-grams of its own is the most typical one of an index key.
     typical = index.groupBy("key").agg(F.count("*").alias("entries"), F.min(F.struct("own", "node", "n")).alias("hub")).where("entries > 1")
-    index = checkpointed(index.join(typical, "key").select("key", "node", "n", "hub"))
+    index = stored(index.join(typical, "key").select("key", "node", "n", "hub"))
     texts = slim.join(index.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    full = checkpointed(texts.mapInArrow(full_sets, f"node {id_type}, grams array<long>"))
-
-    def near(a: str, b: str):
-        return F.least(F.col(a), F.col(b)) * 100 >= percent * F.greatest(F.col(a), F.col(b))
-
-    stars = index.where((F.col("node") != F.col("hub.node")) & near("n", "hub.n")).select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
-    links = checkpointed(verified(stars, full, percent))
-    found = components(links)
-
-    # What is left: documents of one key that are still in different groups.
-    labelled = index.drop("hub").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    labelled = checkpointed(labelled.join(apart, "key"))
-    a, b = (labelled.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "component")]) for s in "ab")
-    rest = a.join(b, "key").where((F.col("component_a") < F.col("component_b")) & near("n_a", "n_b")).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    final = components(links.union(verified(rest, full, percent)))
+    full = stored(texts.mapInArrow(full_sets, f"node {id_type}, grams array<long>"))
+
+    hub = F.col("hub.node").alias("b")
+    stars = compared(index.where(F.col("node") != F.col("hub.node")).select(F.col("node").alias("a"), hub).distinct(), full, percent)
+    changes = F.array_union(F.array_except("a_grams", "b_grams"), F.array_except("b_grams", "a_grams"))
+    close = F.col("shared") * 100 >= CLOSE * F.col("union")
+    stars = stored(stars.select("a", "b", "a_n", "b_n", "similar", (F.col("shared") * 100 < FAR * F.col("union")).alias("far"), F.when(close, changes).alias("changes")))
+    links = stars.where("similar").select("a", "b")
+    found = stored(components(links)).withColumnRenamed("node", "of")
+
+    def labelled(df: DataFrame, node: str) -> DataFrame:
+        return df.join(found, F.col(node) == F.col("of"), "left").withColumn("component", F.coalesce("component", node)).drop("of")
+
+    # Versions of one document that are still in different groups.
+    versions = labelled(stars.where("changes IS NOT NULL"), "a")
+    split = versions.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("b")
+    rest = pairs_by_changes(stored(versions.join(split, "b")), percent)
+    # Documents that only happen to share a key with the typical one.
+    strays = index.select("key", "n", F.col("node").alias("a"), hub).join(stars.where("far").select("a", "b"), ["a", "b"])
+    strays = stored(labelled(strays, "a"))
+    one, two = (strays.select("key", F.col("a").alias(s), F.col("n").alias(f"{s}_n"), F.col("component").alias(f"{s}_component")) for s in "ab")
+    near = F.least("a_n", "b_n") * 100 >= percent * F.greatest("a_n", "b_n")
+    rest = rest.union(one.join(two, "key").where((F.col("a_component") < F.col("b_component")) & near).select("a", "b")).distinct()
+    final = components(links.union(compared(rest, full, percent).where("similar").select("a", "b")))
 
     groups = nodes.select("set_key", "node").join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
-    return sets.select("doc_id", "n_shingles", "set_key").join(checkpointed(groups), "set_key", "left").select(
+    return sets.select("doc_id", "n_shingles", "set_key").join(stored(groups), "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus, running_total, text_slices, with_columns_replaced
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import read_corpus, running_total, stored, text_slices, with_columns_replaced
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -176,5 +175,5 @@ def default_tokenizer() -> str:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2,048, with a checksum of the ids."""
     pieces = token_pieces(read_corpus(spark, tables_dir), default_tokenizer())
-    summed = checkpointed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    summed = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return pack(summed)

@@ -11,7 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rewardflow.session import scratch_path
+
 ROWS_PER_SLICE = 50_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIGN_BIT = -(1 << 63)
 
 
@@ -19,6 +22,22 @@ def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written to the shared folder and read back; its shuffle files are deleted at once.
+
+    This cuts the lineage, so that a lost executor costs no earlier step, and keeps a long job's disk use
+    at what its largest step needs.
+    """
+    conf, path = df.sparkSession.conf, scratch_path(df.sparkSession, name)
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once per row, however often ``use`` refers to it."""
     return F.element_at(F.transform(F.array(value), use), 1)

@@ -14,8 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import once, read_corpus
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import once, read_corpus, stored
 
 # Kinds in order, each with its pattern, the group whose length counts, and the least length.
 KINDS = {
@@ -137,7 +136,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.concat(*[matches(text, nr, kind, *rule) for nr, (kind, rule) in enumerate(KINDS.items())])
     tokens = F.transform(matches(text, len(KINDS), "random", TOKEN, 0, 20), lambda t: F.struct(t.alias("token"), size_class(t["word"]).alias("size_class"), randomness(t["word"]).alias("p")))
-    scanned = checkpointed(docs.select(F.col(id_col).alias("doc_id"), known.alias("known"), tokens.alias("tokens")))
+    scanned = stored(docs.select(F.col(id_col).alias("doc_id"), known.alias("known"), tokens.alias("tokens")))
     levels = dismissal_levels(scanned.select(F.inline("tokens")))
 
     def dismissed(t: Column) -> Column:

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus, running_total, with_columns_replaced
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import read_corpus, running_total, stored, with_columns_replaced
 
 PROBES_PER_BOUNDARY = 256
 # The key's low bits come from the id: copies of a text are neighbours, yet a boundary can fall between them.
@@ -93,7 +92,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.001,
         F.xxhash64(F.lit(2), F.col(id_col)).alias("place"),
         F.lit(1).cast("long").alias("one"),
     )
-    sized = checkpointed(keyed.drop("row"))
+    sized = stored(keyed.drop("row"))
     cuts = splitters(sized, shards, tolerance)
     shard = reduce(add, [(F.col("key") >= F.lit(c)).cast("int") for c in cuts], F.lit(0)).alias("shard")
     placed = running_total(keyed.select("*", shard), sized.select("*", shard), ["shard"], "place", "one", "slot")

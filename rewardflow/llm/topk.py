@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus
-from rewardflow.session import checkpointed
+from rewardflow.llm.rows import read_corpus, stored
 
 LISTS = 4
 QUERY_BLOCK, ROW_BLOCK = 4096, 8192
@@ -78,7 +77,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     first = blocks(queries, "query_block", query_blocks, "row_block", row_blocks)
     local = first.groupBy("row_block", "query_block").cogroup(row_side).applyInArrow(leading, "query_id long, score long")
     nth = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
-    cutoffs = checkpointed(local.withColumn("nth", nth).where(F.col("nth") <= k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff")))
+    cutoffs = stored(local.withColumn("nth", nth).where(F.col("nth") <= k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff")))
 
     def reaching(q: pa.Table, r: pa.Table) -> pa.Table:
         """All entries that reach the cutoff, with their full scores."""
@@ -115,5 +114,5 @@ def integer_vectors(embeddings: DataFrame, scale: int = 64, id_col: str = "vec_i
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 rows nearest to every twentieth embedding, over all embeddings."""
-    vectors = checkpointed(integer_vectors(read_corpus(spark, tables_dir, "embeddings")))
+    vectors = stored(integer_vectors(read_corpus(spark, tables_dir, "embeddings")))
     return top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
