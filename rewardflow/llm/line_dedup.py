@@ -101,10 +101,12 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, id_col: str
     kept = distinct.select("id", F.explode(F.array(*segment_keys(F.col("line"), length, edits))).alias("key"))
     asked = distinct.select(F.col("id").alias("other"), F.explode(F.array_distinct(F.array(*probe_keys(F.col("line"), length, edits)))).alias("key"))
     pairs = kept.join(asked, "key").where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
+    pairs = stored(pairs)
+    met = pairs.select("id").union(pairs.select("other")).distinct()
+    texts = stored(distinct.select("id", "id2", "line", "first").join(met, "id", "left_semi"))
     near = (
-        stored(pairs)
-        .join(distinct.select("id", F.col("id2").alias("a2"), F.col("line").alias("a"), F.col("first").alias("a_first")), "id")
-        .join(distinct.select(F.col("id").alias("other"), F.col("id2").alias("b2"), F.col("line").alias("b"), F.col("first").alias("b_first")), "other")
+        pairs.join(texts.select("id", F.col("id2").alias("a2"), F.col("line").alias("a"), F.col("first").alias("a_first")), "id")
+        .join(texts.select(F.col("id").alias("other"), F.col("id2").alias("b2"), F.col("line").alias("b"), F.col("first").alias("b_first")), "other")
         .where(within_edits(F.col("a"), F.col("b"), edits))
     )
     later = F.when(F.col("a_first") > F.col("b_first"), F.struct("id", F.col("a2").alias("id2"))).otherwise(F.struct(F.col("other").alias("id"), F.col("b2").alias("id2")))

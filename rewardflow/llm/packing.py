@@ -8,8 +8,13 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
+import struct
+import sys
+import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +25,37 @@ from rewardflow.llm.rows import read_corpus, running_total, stored, text_slices,
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
-# How byte-level BPE vocabularies of this family cut a text into words before merging; merges never cross these.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WORD_CACHE = 300_000
+WORD_CACHE = 1_000_000
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def word_splitter() -> Callable[[str], list[str]]:
+    """How byte-level BPE vocabularies of this family cut a text into words before merging; merges never cross these.
+
+    The words are English contractions, letters, numerals, other signs, and white space; the first four take
+    along one space before them. Letters are what ``\\w`` has besides numerals and the underscore. Numerals that
+    are not digits are rare and slow to tell from letters, so only texts that have some pay for it.
+    """
+    rare = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+    s = WHITE_SPACE
+
+    def pattern(numerals: str) -> re.Pattern:
+        return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_{numerals}]+| ?[\d{numerals}]+| ?(?:[^\w{s}]|_)+|[{s}]+(?![^{s}])|[{s}]+")
+
+    without_rare, common, full = frozenset(rare).isdisjoint, pattern("").findall, pattern(rare).findall
+    return lambda text: common(text) if without_rare(text) else full(text)
 
 
 class WordTokenizer:
     """Token ids of whole texts from a ``tokenizers`` file, encoding each distinct word once."""
 
     def __init__(self, path: str):
-        import regex
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = regex.compile(WORD_PATTERN).findall
+        self.words = word_splitter()
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -45,7 +65,7 @@ class WordTokenizer:
         split = [self.words(t) for t in texts]
         new = list(set().union(*split) - self.known.keys())
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+            self.known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, t in enumerate(texts):
             if any(s in t for s in self.special):  # a special token's text is one token, across words
@@ -53,6 +73,12 @@ class WordTokenizer:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per Python worker, so that tasks share the words already encoded."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents as token pieces: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (unsigned 32-bit, little-endian).
 
@@ -64,9 +90,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
         for b in text_slices(batches, "text"):
-            tokenizer = tokenizer or WordTokenizer(tokenizer_path)
+            tokenizer = word_tokenizer(tokenizer_path)
             rows: list[tuple] = []
             for doc_id, ids in zip(b.column("doc_id").to_pylist(), tokenizer.encode(b.column("text").fill_null("").to_pylist())):
                 ids += end
