@@ -27,7 +27,7 @@ m AS (
 ),
 w AS (
   SELECT m.*, coalesce(cbp_num IS NOT NULL AND cbp_num = floor(cbp_num), false) AS whole_number,
-    coalesce(cbp_text RLIKE '^[0-9]+$', false) AS whole_text
+    coalesce(cbp_text RLIKE '^[0-9]+\\z', false) AS whole_text
   FROM m
 ),
 flags AS (

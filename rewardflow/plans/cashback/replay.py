@@ -301,6 +301,9 @@ class _ClientState:
         return self.days.get(as_of, posting.ZERO), self.lifetime, used
 
 
+NO_REQUEST = -(1 << 63)  # stands for "no request id" inside the fold
+
+
 def _q4(x):
     return None if x is None else posting.round_to(x, posting.BASIS)
 
@@ -351,8 +354,8 @@ def make_fold(rules: CashbackRules):
                     out.append(("row", e.request_id, 0, e.reference, e.txn_ts, e.reference, e.client_code, e.amount, cashback,
                                 posting.round_to(pct, posting.CENT), e.channel, 0, e.product, in_app, None, bt, bl, bu))
                 elif kind == "rev":
-                    if e.o_request_id is not None and not pd.isna(e.o_request_id):
-                        o_amount, o_cashback = state.pending.pop(int(e.o_request_id))
+                    if e.o_request_id != NO_REQUEST:
+                        o_amount, o_cashback = state.pending.pop(e.o_request_id)
                     else:
                         o_amount, o_cashback = e.o_amount, e.o_cashback
                     cb, pct = posting.reverse_amounts(e.amount, o_amount, o_cashback)
@@ -410,7 +413,9 @@ def run_fold(events: DataFrame, rules: CashbackRules) -> DataFrame:
     ordered = split_by_bucket_groups(events).repartition("g_client", "g_ref", "g_part").sortWithinPartitions(
         "g_client", "g_ref", "g_part", "phase", "ord_ts", "ord_id", "ord_sub", "o_txn_ts", "o_amount", "o_cashback"
     )
-    return ordered.mapInPandas(make_fold(rules), FOLD_OUTPUT)
+    # Whole numbers only: a column with NULLs would reach pandas as floats, which alter large ids.
+    ids = {c: F.coalesce(c, F.lit(NO_REQUEST)) for c in ("request_id", "o_request_id")}
+    return ordered.withColumns(ids).mapInPandas(make_fold(rules), FOLD_OUTPUT)
 
 
 def booked_rows(fold_output: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ ROUTE_POST = "post"
 ROUTE_REVERSE = "reverse"
 
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def cb_percent_override(params_variant, product, rules: CashbackRules = DEFAULT_RULES):

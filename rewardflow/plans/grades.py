@@ -37,8 +37,8 @@ TOP_GRADE = 5  # quarter or final grade that earns the reward
 SHARE_OF_MAX_PCT = 85  # summative work earns from this share of the maximum
 REWARD_STATUS = 3
 DEFAULT_CHANGE_DATE = datetime(2026, 6, 20, tzinfo=timezone.utc)
-INTEGER_TEXT = r"^ *-?[0-9]+ *$"
-POSITIVE_INTEGER_TEXT = r"^ *[0-9]*[1-9][0-9]* *$"
+INTEGER_TEXT = r"^ *-?[0-9]+ *\z"
+POSITIVE_INTEGER_TEXT = r"^ *[0-9]*[1-9][0-9]* *\z"
 
 
 def eligible(events: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def _qualifies() -> Column:
         F.when(kind == "student_mark_formatted_score", m == TOP_MARK)
         .when(
             kind.isin("student_mark_sor", "student_mark_soch"),
-            F.col("mark_max").isNotNull() & (m * 100 >= F.lit(SHARE_OF_MAX_PCT) * F.col("mark_max")),
+            F.col("mark_max").isNotNull() & (m.cast("long") * 100 >= F.lit(SHARE_OF_MAX_PCT) * F.col("mark_max").cast("long")),
         )
         .otherwise(m == TOP_GRADE)
     )

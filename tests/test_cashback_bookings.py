@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from rewardflow.plans import sql_text
 from rewardflow.plans.cashback import bookings, jobs
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import norm
+from table_checks import norm
 from rewardflow.plans.cashback import jobs, posting, pricing
 from rewardflow.plans.cashback.rules import DEFAULT_RULES as RULES
 
@@ -162,3 +162,11 @@ def test_client_statement_adds_up_the_ledger(spark, odd):
     got = st.agg(F.sum("cashback").alias("s"), F.sum("rows").alias("n")).first()
     assert (got.s, got.n) == (total.s, total.n)
     assert st.groupBy("client_code", "month", "channel").count().where("count > 1").count() == 0
+
+
+def test_request_ids_stay_exact_beyond_float_precision(spark, sf01):
+    shift = (1 << 53) + 1
+    plain = jobs.CashbackInputs(spark, sf01)
+    moved = jobs.CashbackInputs(spark, sf01, requests=plain.requests.withColumn("request_id", F.col("request_id") + shift))
+    ids, large = ({(r["out_kind"], r["request_id"] - by) for r in c.freeze().replayed().select("out_kind", "request_id").collect()} for c, by in ((plain, 0), (moved, shift)))
+    assert ids and ids == large

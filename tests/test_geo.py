@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from rewardflow.functions.geohash import geohash
 from rewardflow.plans import geo, sql_text
 

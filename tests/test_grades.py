@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from rewardflow.plans import grades, sql_text
 from rewardflow.schemas import GRADE_EVENTS
 
@@ -71,3 +71,15 @@ def test_accepted_plus_rejected_equals_eligible(spark, odd):
     events = spark.read.schema(GRADE_EVENTS).parquet(f"{odd}/grade_events.parquet")
     n = grades.eligible(events).count()
     assert grades.reward_rows(events).count() + grades.error_reasons(events).count() == n
+
+
+def test_marks_of_any_size_and_with_line_ends(spark):
+    events = spark.createDataFrame(
+        [
+            _event("b1", "student_mark_sor", "student_mark", "created", {"mark": "30000000", "markMax": "30000000"}),
+            _event("b2", "student_mark_formatted_score", "student_mark", "created", {"mark": "10\n"}),
+        ],
+        GRADE_EVENTS,
+    )
+    rows = {r["event_uuid"]: (r["reason"], r["new_mark"]) for r in grades.priced_events(events).collect()}
+    assert rows == {"b1": (None, 30000000), "b2": ("bad_mark", None)}

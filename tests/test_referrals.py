@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from rewardflow.plans import referrals, sql_text
 from rewardflow.schemas import REFERRAL_REWARDS
 

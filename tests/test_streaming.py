@@ -10,7 +10,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import norm
+from table_checks import norm
 from rewardflow.plans import grades
 from rewardflow.plans.cashback import jobs
 from rewardflow.schemas import CASHBACK_REQUESTS, GRADE_EVENTS
