@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rewardflow.llm.rows import once, read_corpus, stored
 
+WINDOW = 16  # characters read before a pair of lines is read to the end
+
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start (from 1) and size of segment ``i`` (from 0) of a line; the last ones take the remainder."""
@@ -50,8 +52,14 @@ def probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return out
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two texts are at most ``edits`` insertions, deletions and replacements apart.
+def common_start(a: Column, b: Column) -> Column:
+    """How many characters two different texts have in common before they first differ, by halving steps."""
+    widths = F.transform(F.sequence(F.floor(F.log2(F.greatest(F.length(a), F.lit(1)))).cast("int"), F.lit(0)), lambda e: F.call_function("shiftleft", F.lit(1), e))
+    return F.aggregate(widths, F.lit(0), lambda at, width: F.when(F.substr(a, at + 1, width) == F.substr(b, at + 1, width), at + width).otherwise(at))
+
+
+def band_after(a: Column, b: Column, edits: int) -> Column:
+    """The places in ``b`` that ``a`` can lead to with at most ``edits`` insertions, deletions and replacements.
 
     Bit d of ``r<e>`` says that the characters of ``a`` read so far can become the first characters of ``b``,
     d - ``edits`` more of them, with ``e`` edits. Only that band of places is kept; one step reads one character.
@@ -71,10 +79,24 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.struct(*[r.alias(f"r{e}") for e, r in enumerate(rows)])
 
     letters = F.struct(F.split(a, "").alias("left"), F.split(b, "").alias("right"))
-    places = F.sequence(F.lit(0), F.length(a) - 1)
-    last = once(letters, lambda x: F.aggregate(places, begin, lambda acc, i: step(acc, i, x["left"], x["right"])))[f"r{edits}"]
+    places = F.when(F.length(a) > 0, F.sequence(F.lit(0), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
+    return once(letters, lambda x: F.aggregate(places, begin, lambda acc, i: step(acc, i, x["left"], x["right"])))[f"r{edits}"]
+
+
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether two different texts are at most ``edits`` insertions, deletions and replacements apart.
+
+    Their common start is skipped. Most unlike texts then use up their edits within the next ``WINDOW``
+    characters; only the others are read to the end.
+    """
     place = F.length(b) - F.length(a) + edits
-    return F.when(F.abs(F.length(b) - F.length(a)) > edits, False).otherwise(F.getbit(last, place) == 1)
+
+    def apart(x: Column) -> Column:
+        near = band_after(F.substr(x["a"], F.lit(1), F.lit(WINDOW)), F.substr(x["b"], F.lit(1), F.lit(WINDOW + edits)), edits) != 0
+        return F.when(near, F.getbit(band_after(x["a"], x["b"], edits), place) == 1).otherwise(False)
+
+    rest = once(common_start(a, b), lambda n: F.struct(F.substr(a, n + 1).alias("a"), F.substr(b, n + 1).alias("b")))
+    return F.when(F.abs(F.length(b) - F.length(a)) > edits, False).otherwise(once(rest, apart))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -24,6 +24,9 @@ def distance(a: str, b: str) -> int:
 def test_edit_distance(spark):
     rng = random.Random(3)
     pairs = [(a, edited(rng, a, rng.randint(0, 4))) for a in ("".join(rng.choices("ab", k=rng.randint(6, 20))) for _ in range(400))]
+    long = [prose(rng, 40) for _ in range(40)]
+    pairs += [(a, edited(rng, a, rng.randint(1, 4))) for a in long] + [(a, a[:-1]) for a in long] + [(a, a + "é") for a in long]
+    pairs = [(a, b) for a, b in pairs if a != b]
     got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", within_edits(F.col("a"), F.col("b"), 2).alias("near")).collect()
     assert all(r["near"] == (distance(r["a"], r["b"]) <= 2) for r in got)
 
