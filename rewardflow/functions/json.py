@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 _END_MARK = "~end-of-text~"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets the session's JSON parser read objects that repeat a key, which is valid JSON. The last value wins.
+
+    Spark reads the setting whenever it analyses a plan again, so it has to stay on while the plan is in use.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parsed(text: Column) -> Column:
     """Variant of a JSON text; NULL when the text is NULL or not exactly one valid JSON value.
 
+    Call ``accept_repeated_keys`` on the session first, or objects with a repeated key count as invalid.
+
     The text is parsed as the first element of a two-element array whose second element is a
     marker, so text with anything after its value (which a lenient parser would ignore) fails.
     """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rewardflow.functions.json import string_object
 from rewardflow.functions.timefmt import utc_date
 from rewardflow.operators.relational import BATCH_KEYS_ROW_LIMIT, checked_broadcast
+from rewardflow.plans.cashback.posting import MAX_REFUND_RATIO
 from rewardflow.plans.cashback.requests import ROUTE_DENIED, ROUTE_POST, ROUTE_QUOTE, ROUTE_REVERSE
 from rewardflow.plans.cashback.rules import DEFAULT_RULES, CashbackRules
 
@@ -77,7 +78,8 @@ def reject_requests(classified: DataFrame, latest: DataFrame, ledger: DataFrame,
 
     bad_params: unreadable parameters on a quote, post or reversal. tied_snapshot: a post whose
     person has several newest snapshots. zero_original: a reversal whose in-app original has a zero
-    amount (the refund ratio would divide by zero).
+    amount (the refund ratio would divide by zero). refund_too_large: a reversal that refunds so many
+    times an in-app original's amount that the ledger's percentage cannot hold it.
     """
     priceable = classified.where(F.col("route").isin(ROUTE_QUOTE, ROUTE_POST, ROUTE_REVERSE))
     bad = priceable.where(F.col("bad_params")).select("request_id", F.lit("bad_params").alias("reason"))
@@ -87,15 +89,16 @@ def reject_requests(classified: DataFrame, latest: DataFrame, ledger: DataFrame,
         .join(tied_people, F.col("person_id") == F.col("_tied"), "left_semi")
         .select("request_id", F.lit("tied_snapshot").alias("reason"))
     )
-    zero = in_app_originals(ledger, rules).where(F.col("amount") == 0).select(F.col("txn_id").alias("_z_txn"))
-    rev_keys = checked_broadcast(priceable.where(F.col("route") == ROUTE_REVERSE).select("request_id", "reference"), BATCH_KEYS_ROW_LIMIT)
-    zero_rev = (
-        zero.join(rev_keys, F.col("reference") == F.col("_z_txn"))
-        .select("request_id")
+    originals = in_app_originals(ledger, rules).where(F.col("amount") >= 0).select(F.col("txn_id").alias("_o_txn"), F.col("amount").alias("_o_amount"))
+    refunds = priceable.where(F.col("route") == ROUTE_REVERSE).select("request_id", "reference", F.col("amount").alias("_refund"))
+    reason = F.when(F.col("_o_amount") == 0, F.lit("zero_original")).when(~fits_percent(F.col("_refund"), F.col("_o_amount")), F.lit("refund_too_large"))
+    unpriceable = (
+        originals.join(checked_broadcast(refunds, BATCH_KEYS_ROW_LIMIT), F.col("reference") == F.col("_o_txn"))
+        .select("request_id", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
         .distinct()
-        .select("request_id", F.lit("zero_original").alias("reason"))
     )
-    return bad.unionByName(tied).unionByName(zero_rev)
+    return bad.unionByName(tied).unionByName(unpriceable)
 
 
 def refund_ratio(refund: Column, original: Column) -> Column:
@@ -103,18 +106,29 @@ def refund_ratio(refund: Column, original: Column) -> Column:
     return F.round(refund / original, 2)
 
 
+def fits_percent(refund: Column, original: Column) -> Column:
+    """Whether the refund, in percent of the original amount (above zero), fits the ledger's column."""
+    return F.abs(refund_ratio(refund, original)) < MAX_REFUND_RATIO
+
+
 def reversal_amounts(refund: Column, o_amount: Column, o_cashback: Column) -> tuple[Column, Column]:
-    """(cashback, percent) of a reversal row: pro rata for a partial refund, else the full negative."""
+    """(cashback, percent) of a reversal row: pro rata for a partial refund, else the full negative.
+
+    The percentage is NULL where ``fits_percent`` is false.
+    """
     q = refund_ratio(refund, o_amount)
     cashback = F.when(o_amount > refund, -F.round(q * o_cashback, 4)).otherwise(-o_cashback)
-    return cashback.cast("decimal(21,4)"), (q * 100).cast("decimal(9,2)")
+    return cashback.cast("decimal(21,4)"), (q * 100).try_cast("decimal(9,2)")
 
 
 def reversal_rows(reversals: DataFrame, ledger: DataFrame, rules: CashbackRules = DEFAULT_RULES) -> DataFrame:
-    """Negative ledger rows for new reversal requests, one per stored in-app original with a positive amount."""
+    """Negative ledger rows for new reversal requests, one per stored in-app original with a positive amount.
+
+    Refunds too large for the percentage column give no row; ``reject_requests`` reports them.
+    """
     o = in_app_originals(ledger, rules).where(F.col("amount") > 0).select(*[F.col(c).alias(f"o_{c}") for c in LEDGER_COLUMNS])
     refunds = checked_broadcast(reversals.select("request_id", "reference", F.col("amount").alias("refund")), BATCH_KEYS_ROW_LIMIT)
-    j = o.join(refunds, F.col("reference") == F.col("o_txn_id"))
+    j = o.join(refunds, F.col("reference") == F.col("o_txn_id")).where(fits_percent(F.col("refund"), F.col("o_amount")))
     cashback, percent = reversal_amounts(F.col("refund"), F.col("o_amount"), F.col("o_cashback"))
     return j.select(
         "request_id",

@@ -21,12 +21,18 @@ class CashbackInputs:
 
     def __init__(self, spark: SparkSession, tables_dir: str, rules: CashbackRules = DEFAULT_RULES, requests: DataFrame | None = None,
                  ledger: DataFrame | None = None, prior: DataFrame | None = None, totals: DataFrame | None = None,
-                 bonus: DataFrame | None = None):
+                 bonus: DataFrame | None = None, stored_ledger: DataFrame | None = None):
+        """``stored_ledger`` is the ledger before the first batch, when ``ledger`` has rows of earlier batches too.
+
+        Reversals are quarantined for what their originals in it look like, so that a batch cut in parts is
+        booked like the whole.
+        """
         t = Tables(spark, tables_dir)
         self.spark = spark
         self.rules = rules
         self.requests = t.cashback_requests if requests is None else requests
         self.ledger = t.cashback_ledger if ledger is None else ledger
+        self.stored_ledger = self.ledger if stored_ledger is None else stored_ledger
         self.indicators = t.loyalty_indicators
         self.dicts = Dictionaries(t.lookup_dict)
         self.prior = prior
@@ -76,7 +82,7 @@ class CashbackInputs:
         return self._get("retries", lambda: bookings.detect_retries(self.classified(), self.ledger, self.rules, self.prior))
 
     def rejects(self) -> DataFrame:
-        return self._get("rejects", lambda: bookings.reject_requests(self.classified(), self.latest(), self.ledger, self.rules))
+        return self._get("rejects", lambda: bookings.reject_requests(self.classified(), self.latest(), self.stored_ledger, self.rules))
 
     def new_reversals(self) -> DataFrame:
         reqs = self.classified().where(F.col("route") == "reverse")

@@ -12,6 +12,7 @@ ZERO = Decimal(0)
 CENT = Decimal("0.01")
 BASIS = Decimal("0.0001")
 HUNDRED = Decimal(100)
+MAX_REFUND_RATIO = 100_000  # times the original amount; the ledger stores percentages below ten million
 
 
 def _add(*xs):

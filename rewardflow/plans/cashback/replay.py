@@ -359,6 +359,8 @@ def make_fold(rules: CashbackRules):
                     else:
                         o_amount, o_cashback = e.o_amount, e.o_cashback
                     cb, pct = posting.reverse_amounts(e.amount, o_amount, o_cashback)
+                    if abs(pct) >= posting.HUNDRED * posting.MAX_REFUND_RATIO:  # of a post in the same batch; cannot be stored
+                        continue
                     cb = _q4(cb)
                     state.book(e.o_txn_ts, cb, e.ch_std, e.ch_eco_a, e.ch_eco_b, e.ch_capx)
                     out.append(("row", e.request_id, 1, e.o_txn_id, e.o_txn_ts, e.reference, e.client_code, e.amount, cb,

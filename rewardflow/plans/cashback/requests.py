@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardflow.functions.json import field, field_as_text, json_type, parsed
+from rewardflow.functions.json import accept_repeated_keys, field, field_as_text, json_type, parsed
 from rewardflow.plans.cashback.rules import DEFAULT_RULES, CashbackRules, Dictionaries
 
 ROUTE_DENIED = "denied"
@@ -42,9 +42,10 @@ def screen_requests(requests: DataFrame, dicts: Dictionaries, rules: CashbackRul
 
     Also adds ``cb_override``, the whole-number CB_PERCENT of the override product (else NULL).
     Matching is exact; MCC is read from the JSON parameters (a missing, null or unreadable value
-    never matches). The parameters are parsed once per row, and the dictionaries are broadcast,
+    never matches; of a repeated key the last value counts). The parameters are parsed once per row, and the dictionaries are broadcast,
     so this is a map-only stage over the requests.
     """
+    accept_repeated_keys(requests.sparkSession)
     with_json = requests.withColumn("_pj", parsed(F.col("params")))
     v = F.col("_pj")
     override, bad_override = cb_percent_override(v, F.col("product"), rules)

@@ -7,3 +7,7 @@ UNION ALL
 SELECT request_id, 'zero_original' FROM screened_requests s
 WHERE route = 'reverse' AND EXISTS (SELECT 1 FROM cashback_ledger l WHERE l.txn_id = s.reference AND l.is_return = 0
   AND l.user_channel = 'SUPER_APP' AND l.amount = 0)
+UNION ALL
+SELECT request_id, 'refund_too_large' FROM screened_requests s
+WHERE route = 'reverse' AND EXISTS (SELECT 1 FROM cashback_ledger l WHERE l.txn_id = s.reference AND l.is_return = 0
+  AND l.user_channel = 'SUPER_APP' AND l.amount > 0 AND abs(s.amount) >= 99999.995 * l.amount)

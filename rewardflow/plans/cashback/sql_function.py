@@ -20,7 +20,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.functions.json import _END_MARK
+from rewardflow.functions.json import _END_MARK, accept_repeated_keys
 from rewardflow.plans.cashback.jobs import CashbackInputs
 from rewardflow.plans.cashback.rules import DEFAULT_AS_OF
 
@@ -30,6 +30,7 @@ _TEMPLATE = Path(__file__).resolve().parent / "functions" / "quote_function.sql"
 def register_quote_function(inputs: CashbackInputs, as_of: date = DEFAULT_AS_OF, name: str = "cashback_quote") -> str:
     """Register the views and the table function; returns the function name."""
     spark, d, rules = inputs.spark, inputs.dicts, inputs.rules
+    accept_repeated_keys(spark)
     views = f"{name}_src"
     raw = d.raw
     registered = {
