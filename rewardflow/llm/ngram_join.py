@@ -117,32 +117,37 @@ def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def pairs_by_changes(versions: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents that can be similar, by how each differs from the same typical document.
 
-    ``versions`` has a document ``a``, the typical one ``b``, the size of both sets, ``similar`` and ``changes``:
-    the n-grams that only one of the two has. Two sets differ by the changes that they do not share. So if
-    one of them is not similar to the typical document, they must share at least one change, and all but
-    about half of their changes. Only as many of the rarest as could then all be unshared are looked up.
+    ``versions`` has a document ``a`` and the size of its set, the typical one ``b``, ``component``, ``similar`` and
+    ``changes``: the n-grams that only one of the two has. For all versions of ``b`` it has the size of the
+    ``largest`` set and the fewest changes of a ``strange`` version, one that is not similar to ``b``.
+
+    Two sets differ by the changes that they do not share. So similar versions of which one is strange share a
+    change, and with changes in order from rare to frequent, the first that they share has few before it: at
+    most (own changes - the other's + how many n-grams may differ) / 2. Only those places are looked up.
     """
-    apart = F.floor(F.col("a_n") * (100 - percent) / percent)
-    # A document that is not similar to the typical one has at least this many changes.
-    strange = F.floor(F.col("b_n") * (100 - percent) / 100) + 1
 
-    def unshared(others: Column) -> Column:
-        """How many changes at most are not shared with a similar document that has ``others`` changes or more."""
-        return F.size("changes") - F.greatest(F.lit(1), F.ceil((F.size("changes") + others - apart) / 2))
+    def apart(sizes: Column) -> Column:
+        """The most n-grams that only one of two similar sets has, from the sum of their sizes."""
+        return F.floor(sizes * (100 - percent) / (100 + percent))
 
-    # Two strange documents meet by their first places, a strange and a similar one also by later ones of the strange.
-    sized = versions.select("a", "b", "a_n", "component", "similar", unshared(strange).alias("first"), F.when(F.col("similar"), unshared(strange)).otherwise(unshared(F.lit(1))).alias("later"), "changes")
-    changes = sized.select("a", "b", F.explode("changes").alias("change"))
+    most = apart(F.col("a_n") + F.least("largest", F.floor(F.col("a_n") * 100 / percent)))
+    size = F.size("changes")
+    sized = versions.select("a", "b", "a_n", "component", "similar", size.alias("size"), most.alias("most"), F.floor((size - F.col("strange") + most) / 2).alias("early"))
+    changes = versions.select("a", "b", F.explode("changes").alias("change"))
     counts = stored(changes.groupBy("b", "change").agg(F.count("*").alias("n")).where("n > 1"))
     # Changes that no other version has come first in the order; they use up places but need no look-up.
     known = changes.join(counts, ["b", "change"]).groupBy("a", "b").agg(F.array_sort(F.collect_list(F.struct("n", "change"))).alias("common"))
-    placed = sized.join(known, ["a", "b"]).withColumn("own", F.size("changes") - F.size("common")).select("*", F.posexplode(F.col("common")["change"]).alias("nr", "change"))
-    keys = stored(placed.where("own + nr <= later").select("a", "b", "a_n", "component", "similar", (F.col("own") + F.col("nr") <= F.col("first")).alias("early"), "change"))
-    one, two = (keys.select("b", "change", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "a_n", "component", "similar", "early")]) for side in ("1", "2"))
-    near = F.least("a_n_1", "a_n_2") * 100 >= percent * F.greatest("a_n_1", "a_n_2")
-    meet = (F.col("similar_1") != F.col("similar_2")) | (F.col("early_1") & F.col("early_2"))
-    met = one.join(two, ["b", "change"]).where((F.col("component_1") < F.col("component_2")) & near & meet)
-    return met.select(F.col("a_1").alias("a"), F.col("a_2").alias("b")).distinct()
+    placed = sized.join(known, ["a", "b"]).select("*", F.posexplode(F.col("common")["change"]).alias("nr", "change")).withColumn("place", F.col("size") - F.size("common") + F.col("nr"))
+    keys = stored(placed.where("place <= IF(similar, early, most)").select("a", "b", "a_n", "component", "similar", "size", "change", "place", (F.col("place") <= F.col("early")).alias("early")))
+
+    def met(one: DataFrame, two: DataFrame) -> DataFrame:
+        one, two = (df.select("b", "change", *[F.col(c).alias(f"{c}_{side}") for c in ("a", "a_n", "component", "size", "place")]) for df, side in ((one, "1"), (two, "2")))
+        more, differ = F.col("size_1") - F.col("size_2"), apart(F.col("a_n_1") + F.col("a_n_2"))
+        soon = (F.col("place_1") * 2 <= differ + more) & (F.col("place_2") * 2 <= differ - more)
+        return one.join(two, ["b", "change"]).where((F.col("component_1") != F.col("component_2")) & soon).select(F.least("a_1", "a_2").alias("a"), F.greatest("a_1", "a_2").alias("b"))
+
+    strange = keys.where("NOT similar")
+    return met(strange, keys.where("similar")).union(met(strange.where("early"), strange.where("early"))).distinct()
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,7 +233,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
 
     # Versions of one document that are still in different groups.
     versions = labelled(stars.where("changes IS NOT NULL"), "a")
-    split = versions.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("b")
+    strange = F.min(F.when(~F.col("similar"), F.size("changes"))).alias("strange")
+    split = versions.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("a_n").alias("largest"), strange).where("low < high").drop("low", "high")
     rest = pairs_by_changes(stored(versions.join(split, "b")), percent)
     # Documents that only happen to share a key with the typical one.
     strays = index.select("key", "n", F.col("node").alias("a"), hub).join(stars.where("far").select("a", "b"), ["a", "b"])
