@@ -3,6 +3,10 @@
 Lines within a small edit distance are joined by segments: a line is cut into one segment more than the
 edits allowed, so at least one segment of a similar line is left intact near its place. Only those places
 are looked up, per length, and the pairs found are checked with a banded bit-parallel edit distance.
+
+Many versions of one line share segments. All lines with a common segment are therefore compared with the
+earliest of them first; two others are a pair only if they depart from it at overlapping places, read from
+the start and read from the end.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from rewardflow.llm.rows import once, read_corpus, stored
 
 WINDOW = 16  # characters read before a pair of lines is read to the end
+STRETCH = 16  # characters in a stretch of a line, by which overlapping places are found
 
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -63,9 +68,10 @@ def band_after(a: Column, b: Column, edits: int) -> Column:
 
     Bit d of ``r<e>`` says that the characters of ``a`` read so far can become the first characters of ``b``,
     d - ``edits`` more of them, with ``e`` edits. Only that band of places is kept; one step reads one character.
+    Returns the last band as ``places`` and the number of characters after which it was not yet empty as ``read``.
     """
     band = (1 << (2 * edits + 1)) - 1
-    begin = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits & band).alias(f"r{e}") for e in range(edits + 1)])
+    begin = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits & band).alias(f"r{e}") for e in range(edits + 1)], F.lit(0).alias("read"))
 
     def step(acc: Column, i: Column, left: Column, right: Column) -> Column:
         same = reduce(Column.bitwiseOR, [F.when(F.get(right, i + d) == F.get(left, i), 1 << (d + edits)).otherwise(0) for d in range(-edits, edits + 1)])
@@ -76,11 +82,27 @@ def band_after(a: Column, b: Column, edits: int) -> Column:
                 fewer = acc[f"r{e - 1}"]
                 row = row.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(rows[-1], 1)).bitwiseAND(F.lit(band))
             rows.append(row)
-        return F.struct(*[r.alias(f"r{e}") for e, r in enumerate(rows)])
+        return F.struct(*[r.alias(f"r{e}") for e, r in enumerate(rows)], (acc["read"] + (rows[-1] != 0).cast("int")).alias("read"))
 
     letters = F.struct(F.split(a, "").alias("left"), F.split(b, "").alias("right"))
     places = F.when(F.length(a) > 0, F.sequence(F.lit(0), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
-    return once(letters, lambda x: F.aggregate(places, begin, lambda acc, i: step(acc, i, x["left"], x["right"])))[f"r{edits}"]
+    finish = lambda acc: F.struct(acc[f"r{edits}"].alias("places"), acc["read"].alias("read"))
+    return once(letters, lambda x: F.aggregate(places, begin, lambda acc, i: step(acc, i, x["left"], x["right"]), finish))
+
+
+def departure(a: Column, b: Column, edits: int) -> Column:
+    """Where text ``a`` departs from another one, ``b``: the common ``start``, and ``until``.
+
+    The characters of ``a`` before ``until`` need more than ``edits`` edits to become any start of ``b``, and would
+    for every text that begins with as many characters of ``b``. It is the end of ``a`` if a window does not show this.
+    """
+    window = lambda text, at, more: F.substr(text, at + 1, F.lit(WINDOW + more))
+
+    def after(at: Column) -> Column:
+        read = band_after(window(a, at, 0), window(b, at, edits), edits)["read"]
+        return F.struct(at.alias("start"), once(read, lambda n: F.when(n < F.least(F.lit(WINDOW), F.length(a) - at), at + n + 1 + edits).otherwise(F.length(a) + edits + 1)).alias("until"))
+
+    return once(common_start(a, b), after)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -92,8 +114,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     place = F.length(b) - F.length(a) + edits
 
     def apart(x: Column) -> Column:
-        near = band_after(F.substr(x["a"], F.lit(1), F.lit(WINDOW)), F.substr(x["b"], F.lit(1), F.lit(WINDOW + edits)), edits) != 0
-        return F.when(near, F.getbit(band_after(x["a"], x["b"], edits), place) == 1).otherwise(False)
+        near = band_after(F.substr(x["a"], F.lit(1), F.lit(WINDOW)), F.substr(x["b"], F.lit(1), F.lit(WINDOW + edits)), edits)["places"] != 0
+        return F.when(near, F.getbit(band_after(x["a"], x["b"], edits)["places"], place) == 1).otherwise(False)
 
     rest = once(common_start(a, b), lambda n: F.struct(F.substr(a, n + 1).alias("a"), F.substr(b, n + 1).alias("b")))
     return F.when(F.abs(F.length(b) - F.length(a)) > edits, False).otherwise(once(rest, apart))
@@ -119,20 +141,45 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, id_col: str
     keyed = lines.select(F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"), F.struct("doc_id", "nr").alias("at"), "line")
     distinct = stored(keyed.groupBy("id", "id2").agg(F.first("line").alias("line"), F.min("at").alias("first"), F.count("*").alias("copies")))
 
+    # A line's own segments come first; the other keys only look for lines that have theirs there.
     length = F.length("line")
-    kept = distinct.select("id", F.explode(F.array(*segment_keys(F.col("line"), length, edits))).alias("key"))
-    asked = distinct.select(F.col("id").alias("other"), F.explode(F.array_distinct(F.array(*probe_keys(F.col("line"), length, edits)))).alias("key"))
-    pairs = kept.join(asked, "key").where("id <> other").select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other")).distinct()
-    pairs = stored(pairs)
-    met = pairs.select("id").union(pairs.select("other")).distinct()
-    texts = stored(distinct.select("id", "id2", "line", "first").join(met, "id", "left_semi"))
-    near = (
-        pairs.join(texts.select("id", F.col("id2").alias("a2"), F.col("line").alias("a"), F.col("first").alias("a_first")), "id")
-        .join(texts.select(F.col("id").alias("other"), F.col("id2").alias("b2"), F.col("line").alias("b"), F.col("first").alias("b_first")), "other")
-        .where(within_edits(F.col("a"), F.col("b"), edits))
-    )
-    later = F.when(F.col("a_first") > F.col("b_first"), F.struct("id", F.col("a2").alias("id2"))).otherwise(F.struct(F.col("other").alias("id"), F.col("b2").alias("id2")))
-    resembling = near.select(later.alias("line")).distinct().select("line.*", F.lit(True).alias("resembles"))
+    keys = F.array_distinct(F.array(*segment_keys(F.col("line"), length, edits), *probe_keys(F.col("line"), length, edits)))
+    entries = distinct.select("id", F.posexplode(keys).alias("nr", "key")).select("id", "key", (F.col("nr") <= edits).alias("own"))
+    common = stored(entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 AND own").select("key"))
+    entries = stored(entries.join(common, "key"))
+    texts = stored(distinct.select("id", "id2", "line", "first").join(entries.select("id").distinct(), "id", "left_semi"))
+
+    def both(pairs: DataFrame) -> DataFrame:
+        """The pairs of line ids ``a_id``, ``b_id`` with the lines' texts and first places."""
+        for side in "ab":
+            pairs = pairs.join(texts.select(*[F.col(c).alias(f"{side}_{c}") for c in texts.columns]), f"{side}_id")
+        return pairs
+
+    def later(pairs: DataFrame) -> DataFrame:
+        """The later line of each pair."""
+        a, b = (F.struct(F.col(f"{side}_id").alias("id"), F.col(f"{side}_id2").alias("id2")) for side in "ab")
+        return pairs.select(F.when(F.col("a_first") > F.col("b_first"), a).otherwise(b).alias("line")).distinct().select("line.*")
+
+    earliest = entries.where("own").join(texts.select("id", "first"), "id").groupBy("key").agg(F.min(F.struct("first", "id"))["id"].alias("b_id"))
+    entries = stored(entries.withColumnRenamed("id", "a_id").join(earliest, "key").where("a_id <> b_id"))
+    compared = both(entries.select("a_id", "b_id").distinct())
+    line, model = F.col("a_line"), F.col("b_line")
+    compared = stored(compared.select("a_id", "a_id2", "a_first", "b_id", "b_id2", "b_first", departure(line, model, edits).alias("off"), departure(F.reverse(line), F.reverse(model), edits).alias("back"), within_edits(line, model, edits).alias("near")))
+    known = stored(later(compared.where("near")))
+
+    # What is known to repeat an earlier line needs no other pair in which it is the later one.
+    placed = entries.join(compared.select("a_id", "a_first", "b_id", "off.*", "back"), ["a_id", "b_id"])
+    placed = placed.join(known.select(F.col("id").alias("a_id"), F.lit(True).alias("known")).distinct(), "a_id", "left").withColumn("open", F.col("known").isNull())
+    stretches = F.explode(F.sequence(F.floor(F.col("start") / STRETCH), F.floor(F.col("until") / STRETCH)))
+    placed = stored(placed.select("key", "own", "a_id", "a_first", "open", "start", "until", "back", stretches.alias("stretch")))
+    one, two = (placed.select("key", "stretch", "own", *[F.col(c).alias(f"{side}_{c.removeprefix('a_')}") for c in ("a_id", "a_first", "open", "start", "until", "back")]) for side in "ab")
+    start = F.greatest("a_start", "b_start")
+    overlap = (start < F.least("a_until", "b_until")) & (F.col("stretch") == F.floor(start / STRETCH))
+    overlap &= F.greatest("a_back.start", "b_back.start") < F.least("a_back.until", "b_back.until")
+    useful = F.when(F.col("a_first") > F.col("b_first"), F.col("a_open")).otherwise(F.col("b_open"))
+    pairs = one.where("own").drop("own").join(two.drop("own"), ["key", "stretch"]).where((F.col("a_id") != F.col("b_id")) & overlap & useful)
+    pairs = stored(pairs.select(F.least("a_id", "b_id").alias("a_id"), F.greatest("a_id", "b_id").alias("b_id")).distinct())
+    resembling = known.union(later(both(pairs).where(within_edits(line, model, edits)))).distinct().withColumn("resembles", F.lit(True))
 
     found = distinct.select("id", "id2", "first", "copies").join(resembling, ["id", "id2"], "left").where("copies > 1 OR resembles")
     repeats = keyed.drop("line").join(stored(found), ["id", "id2"]).where("resembles OR at > first").select("at.*").groupBy("doc_id").agg(F.array_sort(F.collect_set("nr")).alias("repeated"))

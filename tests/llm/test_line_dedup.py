@@ -47,6 +47,21 @@ def test_repeated_lines_equal_brute_force(spark):
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(documents(spark, rows)).collect()} == expected
 
 
+def test_versions_of_one_long_line_equal_brute_force(spark):
+    rng = random.Random(9)
+    base = prose(rng, 14)
+    lines = {base}
+    for _ in range(150):
+        words = base.split()
+        for _ in range(rng.choice([0, 1, 1, 2])):
+            words[rng.randrange(len(words))] = rng.choice(["gull", "stone", "mill", "a"])
+        lines.add(edited(rng, " ".join(words), rng.choice([0, 0, 1, 2])))
+    lines = rng.sample(sorted(lines), len(lines))
+    expected = {i: [0] if any(distance(a, b) <= 2 for b in lines[:i]) else [] for i, a in enumerate(lines)}
+    got = repeated_lines(documents(spark, [(i, line, None, None, None) for i, line in enumerate(lines)]))
+    assert {r["doc_id"]: r["repeated"] for r in got.collect()} == expected
+
+
 def test_odd_tables(spark):
     assert repeated_lines(documents(spark, [])).collect() == []
     rows = [(None, None, None, None, None), (1, "a long enough line here\n\na long enough line here", None, None, None)]
