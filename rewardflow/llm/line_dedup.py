@@ -20,6 +20,7 @@ from rewardflow.llm.rows import once, read_corpus, stored
 
 WINDOW = 16  # characters read before a pair of lines is read to the end
 STRETCH = 16  # characters in a stretch of a line, by which overlapping places are found
+NOT_BLANK = r"[^\s\p{Z}]"
 
 
 def segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -129,22 +130,23 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least: int = 20, id_col: str
 
     * Earlier means a smaller id, then a smaller line number. The first of equal or similar lines stays, so a
       line is repeated if it equals or resembles any line whose first occurrence is earlier.
-    * Lines end at a line feed. Those of fewer than ``least`` characters are never repeated: short headings
-      and separators recur rightly. A NULL or empty text is one empty line.
+    * Lines end at a line feed. Those of fewer than ``least`` characters repeat only an equal line, as a few edits
+      can make another word of them; if they are blank, they part paragraphs and are never repeated. A NULL or
+      empty text is one empty line.
     * Rows that repeat an id count as one document, whose equal lines of equal number are one line. A row
       without an id comes before all others. Other columns are ignored.
     """
     if least <= 2 * edits:
         raise ValueError("lines must be more than twice as long as the edits allowed")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("nr", "line")).where(F.length("line") >= least)
+    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("nr", "line")).where((F.length("line") >= least) | F.col("line").rlike(NOT_BLANK))
     keyed = lines.select(F.xxhash64("line").alias("id"), F.xxhash64(F.lit(1), "line").alias("id2"), F.struct("doc_id", "nr").alias("at"), "line")
     distinct = stored(keyed.groupBy("id", "id2").agg(F.first("line").alias("line"), F.min("at").alias("first"), F.count("*").alias("copies")))
 
     # A line's own segments come first; the other keys only look for lines that have theirs there.
     length = F.length("line")
     keys = F.array_distinct(F.array(*segment_keys(F.col("line"), length, edits), *probe_keys(F.col("line"), length, edits)))
-    entries = distinct.select("id", F.posexplode(keys).alias("nr", "key")).select("id", "key", (F.col("nr") <= edits).alias("own"))
+    entries = distinct.where(length >= least).select("id", F.posexplode(keys).alias("nr", "key")).select("id", "key", (F.col("nr") <= edits).alias("own"))
     common = stored(entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 AND own").select("key"))
     entries = stored(entries.join(common, "key"))
     texts = stored(distinct.select("id", "id2", "line", "first").join(entries.select("id").distinct(), "id", "left_semi"))

@@ -42,7 +42,7 @@ def test_repeated_lines_equal_brute_force(spark):
     near = {a: min([first[b] for b in first if len(b) >= 20 and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2]) for a in first if 20 <= len(a) < 500}
     expected = {r[0]: [] for r in rows}
     for doc, nr, line in places:
-        if len(line) >= 20 and (doc, nr) > near.get(line, first[line]):
+        if line.strip() and (doc, nr) > near.get(line, first[line]):
             expected[doc].append(nr)
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(documents(spark, rows)).collect()} == expected
 
@@ -62,6 +62,11 @@ def test_versions_of_one_long_line_equal_brute_force(spark):
     assert {r["doc_id"]: r["repeated"] for r in got.collect()} == expected
 
 
+def test_short_lines_repeat_only_equal_lines(spark):
+    rows = [(1, "Contents\n\n* * *\n \u00a0", None, None, None), (2, "Contents\n\nContent\n* * *\n \u00a0\nContents", None, None, None)]
+    assert {r["doc_id"]: r["repeated"] for r in repeated_lines(documents(spark, rows)).collect()} == {1: [], 2: [0, 3, 5]}
+
+
 def test_odd_tables(spark):
     assert repeated_lines(documents(spark, [])).collect() == []
     rows = [(None, None, None, None, None), (1, "a long enough line here\n\na long enough line here", None, None, None)]
