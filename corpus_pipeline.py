@@ -17,8 +17,6 @@ from rewardflow.llm.packing import default_tokenizer, pack, token_pieces
 from rewardflow.llm.rows import read_corpus
 from rewardflow.session import scratch_path
 
-LEAST_LANGUAGE_SHARE = 0.5
-
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``; those without an id always stay."""
@@ -26,9 +24,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters, and those of which no language holds half of the letters."""
+    """Drops documents without letters. Those in several languages stay, however small the largest share is."""
     found = identify(docs, learn_languages(docs))
-    return without(docs, found.where((F.col("lang") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)))
+    return without(docs, found.where(F.col("lang") == UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

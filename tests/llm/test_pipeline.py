@@ -1,7 +1,8 @@
+import random
 from collections import Counter
 
 import corpus_pipeline
-from corpus_rows import corpus, documents, save_tables
+from corpus_rows import corpus, documents, prose, save_tables
 
 
 def test_stages_pass_on_documents(spark, tmp_path):
@@ -22,6 +23,17 @@ def test_stages_pass_on_documents(spark, tmp_path):
     assert max(Counter(kept[3]).values()) <= 3 and set(kept[4]) == set(kept[3])
 
 
+def test_text_in_three_languages_stays(spark):
+    """The languages are made up for the test, each with its own letter groups."""
+    rng = random.Random(2)
+    parts = {"aa": ["bra", "kol", "tem", "ix"], "bb": ["uno", "esse", "ril", "que"], "cc": ["дом", "рек", "ста", "нов"]}
+    text = {lang: [" ".join("".join(rng.choices(p, k=2)) for _ in range(40)) for _ in range(20)] for lang, p in parts.items()}
+    rows = [(100 * i + j, t, lang, None, None) for i, lang in enumerate(text) for j, t in enumerate(text[lang])]
+    rows += [(900, ". ".join(text[lang][0] for lang in text), None, None, None), (901, "12 345", None, None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "")
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows} - {901}
+
+
 def test_run_and_empty_table(spark, tmp_path):
     out = corpus_pipeline.run(spark, save_tables(spark, tmp_path / "t", corpus()))
     assert out.count() > 0 and {"sequence_id", "offset", "ids"} <= set(out.columns)
