@@ -24,8 +24,14 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters. Those in several languages stay, however small the largest share is."""
-    found = identify(docs, learn_languages(docs))
+    """Drops documents without letters. Those in several languages stay, however small the largest share is.
+
+    If no document says its language, nothing can be learned, and all documents with letters stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return without(docs, found.where(F.col("lang") == UNDETERMINED))
 
 

@@ -34,6 +34,11 @@ def test_text_in_three_languages_stays(spark):
     assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows} - {901}
 
 
+def test_documents_stay_if_none_says_its_language(spark):
+    rows = [(1, "plain words", None, None, None), (2, "12 345", None, None, None), (3, None, None, None, None), (None, "ещё слова", None, None, None)]
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()} == {1, None}
+
+
 def test_run_and_empty_table(spark, tmp_path):
     out = corpus_pipeline.run(spark, save_tables(spark, tmp_path / "t", corpus()))
     assert out.count() > 0 and {"sequence_id", "offset", "ids"} <= set(out.columns)
