@@ -18,6 +18,11 @@ from rewardflow.llm.rows import read_corpus
 from rewardflow.session import scratch_path
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``row``, the id and a hash of the text: it tells apart documents that share an id or have none."""
+    return docs.withColumn("row", F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``; those without an id always stay."""
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -50,14 +55,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents, so that the sources' words come near their target shares.
 
     A document appears as often as the mix takes its words. A last incomplete pass counts as a whole one for
-    as large a share of documents as it covers, chosen by a hash of the id.
+    as large a share of documents as it covers, chosen by a hash of its id and text.
     """
-    sized, mixed, _ = mix(docs)
+    keyed = with_row_key(docs)
+    sized, mixed, _ = mix(keyed, id_col="row")
     taken = mixed.groupBy("doc_id").agg(F.sum(F.col("until") - F.col("first")).alias("taken"))
     words = sized.groupBy("doc_id").agg(F.sum("size").alias("size"))
     chance = F.pmod(F.xxhash64(F.lit("pass"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    times = taken.join(words, "doc_id").select("doc_id", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times")).where("times > 0")
-    return docs.join(times, "doc_id").withColumn("pass", F.explode(F.expr("sequence(1, times)"))).select(docs.columns)
+    times = taken.join(words, "doc_id").select(F.col("doc_id").alias("row"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times")).where("times > 0")
+    return keyed.join(times, "row").withColumn("pass", F.explode(F.expr("sequence(1, times)"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def test_documents_stay_if_none_says_its_language(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()} == {1, None}
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    rng = random.Random(3)
+    rows = [(None if i % 2 else i, prose(rng, 50), "en", "site0", None) for i in range(20)]
+    assert {r["text"] for r in corpus_pipeline.mix_sources(spark, documents(spark, rows), "").collect()} == {r[1] for r in rows}
+
+
 def test_run_and_empty_table(spark, tmp_path):
     out = corpus_pipeline.run(spark, save_tables(spark, tmp_path / "t", corpus()))
     assert out.count() > 0 and {"sequence_id", "offset", "ids"} <= set(out.columns)
