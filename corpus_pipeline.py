@@ -24,8 +24,8 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``; those without an id always stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose row key is not a ``doc_id`` of ``dropped``."""
+    return with_row_key(docs).join(dropped.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,19 +36,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model)
+    found = identify(with_row_key(docs), model, id_col="row")
     return without(docs, found.where(F.col("lang") == UNDETERMINED))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the copy with the largest id of every text. Rows that repeat both id and text become one."""
-    index = DigestIndex(spark, scratch_path(spark, "digest-index"), docs.schema["doc_id"].dataType.simpleString())
-    return without(docs, deduplicate(docs, index).where("NOT kept")).dropDuplicates(["doc_id", "text"])
+    keyed = with_row_key(docs)
+    index = DigestIndex(spark, scratch_path(spark, "digest-index"), keyed.schema["row"].dataType.simpleString())
+    return without(docs, deduplicate(keyed, index, id_col="row").where("NOT kept")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group that shares four fifths of its five-word sequences."""
-    return without(docs, similar_documents(docs, n=5, percent=80).where("doc_id <> component_id"))
+    """Keeps the document with the smallest id of every group that shares four fifths of its five-word sequences.
+
+    One without an id comes before all others.
+    """
+    return without(docs, similar_documents(with_row_key(docs), n=5, percent=80, id_col="row").where("doc_id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

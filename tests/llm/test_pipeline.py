@@ -45,6 +45,20 @@ def test_mix_takes_documents_without_an_id(spark):
     assert {r["text"] for r in corpus_pipeline.mix_sources(spark, documents(spark, rows), "").collect()} == {r[1] for r in rows}
 
 
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
+    rng = random.Random(4)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(1, a), (5, b), (5, "12 345"), (5, c), (7, c), (8, d), (8, a + " indeed"), (None, e), (None, c)]
+    docs = documents(spark, [(i, text, "en", None, None) for i, text in rows])
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+        kept.append({(r["doc_id"], r["text"]) for r in docs.collect()})
+    assert kept[0] == set(rows) - {(5, "12 345")}
+    assert kept[1] == kept[0] - {(5, c), (None, c)}
+    assert kept[2] == kept[1] - {(8, a + " indeed")}
+
+
 def test_run_and_empty_table(spark, tmp_path):
     out = corpus_pipeline.run(spark, save_tables(spark, tmp_path / "t", corpus()))
     assert out.count() > 0 and {"sequence_id", "offset", "ids"} <= set(out.columns)
