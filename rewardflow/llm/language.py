@@ -32,6 +32,7 @@ GROUP = 3  # bytes in a letter group
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 16.0
 MOST_PER_WORD = 4.0  # how much one word can speak for a language against the best one
+OTHER_SCRIPT = 2 * SWITCH_PENALTY + MOST_PER_WORD + 1  # against a language that does not use the word's script; outweighs a switch there and back
 SCRIPT_SHARE = 0.01  # a language is a candidate for a script that at least this share of its words uses
 UNDETERMINED = "und"
 NOT_LETTERS = r"[^\p{L}]+"
@@ -72,13 +73,14 @@ class LanguageModel:
     candidates: np.ndarray  # whether a language uses a script, by script and language
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Per word and language, how far it is behind the best candidate (0 to -MOST_PER_WORD)."""
+        """Per word and language, how far it is behind the best candidate: up to MOST_PER_WORD, or OTHER_SCRIPT if it is none."""
         groups, n = letter_groups(words)
         sums = np.add.reduceat(self.scores[groups], np.cumsum(n) - n, axis=0)
         known = self.candidates[scripts_of(words)]
         sums = np.where(known, sums, -np.inf)
         best = sums.max(axis=1, keepdims=True)
-        return np.where(known.any(axis=1, keepdims=True), np.maximum(sums - np.where(np.isfinite(best), best, 0), -MOST_PER_WORD), 0)
+        behind = np.where(known, np.maximum(sums - np.where(np.isfinite(best), best, 0), -MOST_PER_WORD), -OTHER_SCRIPT)
+        return np.where(known.any(axis=1, keepdims=True), behind, 0)
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:

@@ -27,6 +27,14 @@ def test_languages_of_texts_not_learned_from(spark):
     assert all((out[i]["lang"], out[i]["score"], out[i]["spans"]) == ("und", 0.0, []) for i in (2, 3, 4))
 
 
+def test_single_word_in_another_script_has_its_own_span(spark):
+    rng = random.Random(6)
+    model = learn_languages(documents(spark, [(i, sentence(rng, lang, 60), lang, None, None) for i, lang in enumerate(sorted(PARTS) * 10)]))
+    text = f"{sentence(rng, 'aa', 30)} домрек {sentence(rng, 'aa', 30)}"
+    spans = identify(documents(spark, [(1, text, None, None, None)]), model).first()["spans"]
+    assert [tuple(s) for s in spans] == [("aa", 0, 30), ("cc", 30, 31), ("aa", 31, 61)]
+
+
 def test_nothing_learned(spark):
     model = learn_languages(documents(spark, []))
     assert identify(documents(spark, [(1, "words", "en", None, None)]), model).first()["lang"] == "und"
