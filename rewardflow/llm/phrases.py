@@ -31,12 +31,13 @@ TO_SPACES = bytes.maketrans(SEPARATORS + b"\t", BREAK * len(SEPARATORS) + b" ")
 BASE = 0x9E3779B97F4A7C15  # any odd number
 INVERSE = pow(BASE, -1, 1 << 64)
 FILTER_BITS = 27  # a filter takes 16 MB, whatever the corpus
+FINGERPRINT_BITS = 40  # enough to fill the filter well; each byte more is shuffled for nearly every sequence
 
 
 class Block:
     """Texts of one language as numbered words, with a polynomial hash of every prefix."""
 
-    def __init__(self, texts: list[bytes], language: str, fingerprint_bits: int = 64):
+    def __init__(self, texts: list[bytes], language: str, fingerprint_bits: int):
         cleaned = (t.lower().translate(TO_SPACES).replace(BREAK, b" . ") for t in texts)  # bytes.lower changes A-Z only
         split = b" ! ".join(cleaned).split()
         number = defaultdict(count().__next__)
@@ -56,7 +57,7 @@ class Block:
         self.shift = np.uint64(64 - fingerprint_bits)
 
     def fingerprints(self, starts: np.ndarray, n: int) -> np.ndarray:
-        """A 64-bit number for the ``n`` words from each start, the same wherever they stand in this language."""
+        """A number for the ``n`` words from each start, the same wherever they stand in this language."""
         mixed = ((self.prefix[starts + n] - self.prefix[starts]) * self.power[starts] + self.seed) * np.uint64(BASE)
         return (mixed ^ (mixed >> np.uint64(32))) >> self.shift
 
@@ -117,7 +118,7 @@ def frequent_fingerprints(texts: DataFrame, sizes: tuple[int, ...], bitmap: np.n
     return out
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, fingerprint_bits: int = 64) -> DataFrame:
+def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
     """``lang``, ``phrase``, ``words`` (1 to 4), ``times`` and ``seen_in`` of all phrases that occur ``min_count`` times.
 
     Occurrences may overlap but do not cross punctuation or line ends. ``seen_in`` is the smallest id of a
