@@ -24,7 +24,6 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 COVERED_PERCENT = 80
 PER_LANGUAGE = 2000
-BLOCK_BYTES = 8 << 20
 BREAK, NEXT_TEXT = b".", b"!"  # both separate pieces, so neither is ever part of a word
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 TO_SPACES = bytes.maketrans(SEPARATORS + b"\t", BREAK * len(SEPARATORS) + b" ")
@@ -89,7 +88,7 @@ def contains(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
 
 def blocks(batches: Iterator[pa.RecordBatch], fingerprint_bits: int) -> Iterator[tuple[str, list, Block]]:
     """Language, document ids in ascending order and words of the rows, some megabytes at a time."""
-    for b in text_slices(batches, "text", BLOCK_BYTES):
+    for b in text_slices(batches, "text"):
         b = b.sort_by("doc_id")
         for language in b.column("lang").unique().to_pylist():
             part = b.filter(pc.equal(b.column("lang"), language))
@@ -132,20 +131,21 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, fingerprint_bi
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, ids, block in blocks(batches, fingerprint_bits):
-            rows = [("", 0, block.total, None)]
+            rows = [("", block.total, None)]
             for n in range(1, MAX_WORDS + 1):
                 starts, found = block.candidates(n, known.value)
                 keep = contains(known.value, found)
                 for at, times in block.groups(starts[keep], found[keep], n):
                     phrase = b" ".join(block.words[i] for i in block.ids[at : at + n].tolist()).decode()
-                    rows.append((phrase, n, times, ids[block.text_of[at]]))
-            phrases, words, times, seen = zip(*rows)
-            columns = [pa.array([language] * len(rows)), pa.array(phrases), pa.array(words, pa.int32()), pa.array(times, pa.int64()), pa.array(seen)]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "times", "seen_in"])
-
-    found = texts.mapInArrow(write, f"lang string, phrase string, words int, times long, seen_in {id_type}")
-    summed = found.groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"), F.min("seen_in").alias("seen_in"))
-    return summed.where(F.col("times") >= min_count)
+                    rows.append((phrase, times, ids[block.text_of[at]]))
+            phrases, times, seen = zip(*rows)
+            columns = [pa.array([language] * len(rows)), pa.array(phrases), pa.array(times, pa.int64()), pa.array(seen)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "times", "seen_in"])
+
+    found = texts.mapInArrow(write, f"lang string, phrase string, times long, seen_in {id_type}")
+    summed = found.groupBy("lang", "phrase").agg(F.sum("times").alias("times"), F.min("seen_in").alias("seen_in"))
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return summed.where(F.col("times") >= min_count).select("lang", "phrase", words.alias("words"), "times", "seen_in")
 
 
 def _exact(column: str) -> Column:
