@@ -48,6 +48,17 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     return best.select("_best.*")
 
 
+def repeat_rows(df: DataFrame, times: Column, index: str) -> DataFrame:
+    """Every row ``times`` times, numbered from 0 in ``index``.
+
+    Numbers are made in two steps, so that a row repeated very often needs no list of that length.
+    """
+    step = 10_000
+    outer = df.withColumn("_times", times).where("_times > 0").withColumn("_from", F.explode(F.expr(f"sequence(0L, _times - 1, {step}L)")))
+    inner = F.explode(F.expr(f"sequence(_from, least(_from + {step}, _times) - 1)"))
+    return outer.withColumn(index, inner).drop("_times", "_from")
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.functions.timefmt import parse_utc_instant
+from rewardflow.operators.relational import repeat_rows
 from rewardflow.schemas import GRADE_REWARD
-from rewardflow.session import checkpointed, scratch_path
-from rewardflow.sources.storage import path_exists
+from rewardflow.session import scratch_path
 from rewardflow.sources.tables import Tables
 
 # Change kinds, entity types and actions that can earn or claw back a reward.
@@ -135,17 +135,17 @@ def priced_events(events: DataFrame, collapse: bool = True) -> DataFrame:
     return marked.withColumn("reason", reason).withColumn("amount", amount.cast("int")).withColumn("is_return", is_return.cast("int"))
 
 
+def every_copy(priced: DataFrame) -> DataFrame:
+    """One row per delivered copy. Those of an event with a reason all have it; of another event the first
+    copy has none and each further one the reason 'duplicate'."""
+    copies = repeat_rows(priced, F.col("_copies"), "_copy")
+    repeated = F.when(F.col("_copy") > 0, F.lit("duplicate"))
+    return copies.withColumn("reason", F.coalesce("reason", repeated)).drop("_copy")
+
+
 def expand_errors(priced: DataFrame) -> DataFrame:
-    """Error rows: every copy of an event with a reason, and every copy after the first of an event
-    without one (reason 'duplicate')."""
-    n = F.when(F.col("reason").isNotNull(), F.col("_copies")).otherwise(F.col("_copies") - 1)
-    return (
-        priced.withColumn("_n", n)
-        .where(F.col("_n") > 0)
-        .withColumn("reason", F.coalesce(F.col("reason"), F.lit("duplicate")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
-        .drop("_n", "_copy")
-    )
+    """The copies that cannot be booked, with the reason."""
+    return every_copy(priced).where(F.col("reason").isNotNull())
 
 
 def reward_columns(df: DataFrame, change_date: datetime, with_error: bool = False) -> DataFrame:
@@ -223,26 +223,6 @@ def backfill_rewards(
     return rows
 
 
-def ingest_after_stored_cursor(
-    spark: SparkSession, events: DataFrame, rewards_path: str, errors_path: str, change_date: datetime = DEFAULT_CHANGE_DATE
-) -> DataFrame:
-    """Price the events after the stored cursor and append them; returns the rows appended.
-
-    The cursor is the largest event id in the stored reward table (none stored: every event).
-    Errors are appended first and rewards last, so the cursor, which is read from the rewards,
-    only moves once both writes have succeeded.
-    """
-    cursor = None
-    if path_exists(spark, rewards_path):
-        cursor = stored_cursor(spark.read.schema(GRADE_REWARD).parquet(rewards_path)).first()["cursor"]
-    newer = after_cursor(events, F.lit(cursor).cast("string"))
-    priced = checkpointed(priced_events(newer))
-    reward_columns(expand_errors(priced), change_date, with_error=True).write.mode("append").parquet(errors_path)
-    rows = reward_columns(priced.where(F.col("reason").isNull()), change_date)
-    rows.write.mode("append").parquet(rewards_path)
-    return rows
-
-
 def top_students(events: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` students with the most eligible events (ties: smaller id first)."""
     return (

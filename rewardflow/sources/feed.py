@@ -46,7 +46,7 @@ def unpack_pages(pages: DataFrame, page_col: str = "page") -> DataFrame:
     return events.select(*[F.col(f"e.{src}").alias(dst) for src, dst, _ in FEED_FIELDS])
 
 
-def event_objects(events: DataFrame) -> DataFrame:
-    """Event rows back into feed objects (JSON text, NULL fields written as null)."""
+def event_objects(events: DataFrame, *keep: str) -> DataFrame:
+    """Event rows back into feed objects (JSON text, NULL fields written as null), with the columns in ``keep``."""
     obj = F.struct(*[F.col(dst).alias(src) for src, dst, _ in FEED_FIELDS])
-    return events.select("event_uuid", F.to_json(obj, {"ignoreNullFields": "false"}).alias("obj"))
+    return events.select("event_uuid", *keep, F.to_json(obj, {"ignoreNullFields": "false"}).alias("obj"))

@@ -1,28 +1,11 @@
-"""Grade jobs that write: the stored-cursor ingest and the backfill that skips stored events."""
+"""The grade backfill keeps its window half-open and skips stored events."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from rewardflow.plans import grades
-from rewardflow.schemas import GRADE_EVENTS, GRADE_REWARD
-
-
-def test_cursor_ingest_appends_each_event_once(spark, odd, tmp_path):
-    events = spark.read.schema(GRADE_EVENTS).parquet(f"{odd}/grade_events.parquet")
-    ordered = sorted(r.event_uuid.lower() for r in events.select("event_uuid").distinct().collect())
-    middle = ordered[len(ordered) // 2]
-    rewards, errors = str(tmp_path / "rewards"), str(tmp_path / "errors")
-    first = events.where(F.lower("event_uuid") <= middle)
-    grades.ingest_after_stored_cursor(spark, first, rewards, errors)
-    grades.ingest_after_stored_cursor(spark, events, rewards, errors)
-    grades.ingest_after_stored_cursor(spark, events, rewards, errors)
-    stored = spark.read.schema(GRADE_REWARD).parquet(rewards)
-    want = grades.reward_rows(events)
-    assert stored.count() == stored.select("event_id").distinct().count()
-    assert sorted(r.event_id for r in stored.collect()) == sorted(r.event_id for r in want.collect())
+from rewardflow.schemas import GRADE_EVENTS
 
 
 def test_backfill_skips_stored_and_keeps_window_half_open(spark, odd):
