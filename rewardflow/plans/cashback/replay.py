@@ -232,25 +232,20 @@ def ledger_totals(ledger: DataFrame, dicts: Dictionaries, rules: CashbackRules,
     def total(flag: str) -> Column:
         return F.sum(F.when(F.col(flag), F.col("cashback")).otherwise(zero))
 
-    months = live.groupBy("client_code", F.trunc(F.to_date("txn_ts"), "month").alias("month")).agg(
-        total("ch_std").alias("s_std"), total("ch_eco_a").alias("s_eco_a"), total("ch_eco_b").alias("s_eco_b"),
-        total("ch_capx").alias("s_capx"),
-    )
-    days = live.where(F.col("ch_capx")).groupBy("client_code", F.to_date("txn_ts").alias("day")).agg(F.sum("cashback").alias("s_capx"))
-    zero4 = F.lit(0).cast("decimal(21,4)")
-    seed = {"g_client": F.col("client_code"), "phase": F.lit(0), "kind": F.lit("seed_month"), "month": F.col("month")}
-    per_bucket = [
-        _shape(months, **seed, s_std=F.col("s_std"), s_eco_a=zero4, s_eco_b=zero4, s_capx=zero4, mask=F.lit(STD)),
-        _shape(months, **seed, s_std=zero4, s_eco_a=F.col("s_eco_a"), s_eco_b=zero4, s_capx=zero4, mask=F.lit(ECO_A)),
-        _shape(months, **seed, s_std=zero4, s_eco_a=zero4, s_eco_b=F.col("s_eco_b"), s_capx=zero4, mask=F.lit(ECO_B)),
-        _shape(months, **seed, s_std=zero4, s_eco_a=zero4, s_eco_b=zero4, s_capx=F.col("s_capx"), mask=F.lit(CAPX)),
-        _shape(days, g_client=F.col("client_code"), phase=F.lit(0), kind=F.lit("seed_day"), day=F.col("day"), s_capx=F.col("s_capx"),
-               mask=F.lit(CAPX)),
-    ]
-    out = per_bucket[0]
-    for df in per_bucket[1:]:
-        out = out.unionByName(df)
-    return out
+    sums = {"s_std": "ch_std", "s_eco_a": "ch_eco_a", "s_eco_b": "ch_eco_b", "s_capx": "ch_capx"}
+    daily = live.groupBy("client_code", F.to_date("txn_ts").alias("_day")).agg(*[total(flag).alias(name) for name, flag in sums.items()])
+    month, no_date = F.trunc("_day", "month"), F.lit(None).cast("date")
+    parts = [("seed_month", month, no_date, name, mask) for name, mask in zip(sums, BUCKETS)] + [("seed_day", no_date, F.col("_day"), "s_capx", CAPX)]
+    # Each day's sums become one row per bucket, so the ledger is read once for all of them.
+    rows = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), m.alias("month"), d.alias("day"), F.lit(name).alias("bucket"), F.col(name).cast(M31).alias("value"), F.lit(mask).alias("mask"))
+        for kind, m, d, name, mask in parts
+    ])
+    each = daily.select("client_code", F.explode(rows).alias("r")).select("client_code", "r.*").where("value <> 0")
+    added = each.groupBy("client_code", "kind", "month", "day", "bucket", "mask").agg(F.sum("value").alias("value"))
+    by_bucket = {name: F.when(F.col("bucket") == name, F.col("value")).otherwise(0) for name in sums}
+    copied = {name: F.col(name) for name in ("kind", "month", "day", "mask")}
+    return _shape(added, g_client=F.col("client_code"), phase=F.lit(0), **copied, **by_bucket)
 
 
 def seed_events_from_totals(totals: DataFrame, events: DataFrame) -> DataFrame:
