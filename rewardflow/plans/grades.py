@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.functions.timefmt import parse_utc_instant
-from rewardflow.operators.relational import repeat_rows
+from rewardflow.operators.relational import checked_broadcast, repeat_rows
 from rewardflow.schemas import GRADE_REWARD
 from rewardflow.session import scratch_path
 from rewardflow.sources.tables import Tables
@@ -238,10 +238,8 @@ def top_students(events: DataFrame, n: int = 3) -> DataFrame:
 
 def student_rewards(events: DataFrame, students: DataFrame, start: datetime, change_date: datetime = DEFAULT_CHANGE_DATE) -> DataFrame:
     """Reward rows of the chosen students with action time at or after ``start``."""
-    rows = reward_rows(events, change_date)
-    return rows.join(F.broadcast(students), rows["student_id"] == students["student_iin"], "left_semi").where(
-        F.col("action_ts") >= F.lit(start)
-    )
+    chosen = events.join(checked_broadcast(students.select("student_iin")), "student_iin", "left_semi").select(*events.columns)
+    return reward_rows(chosen, change_date).where(F.col("action_ts") >= F.lit(start))
 
 
 # Jobs over a folder of input tables.
