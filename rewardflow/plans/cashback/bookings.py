@@ -25,25 +25,22 @@ def detect_retries(
     """Post and reversal requests already booked: in the ledger, or by an earlier request of the batch.
 
     A post matches a ledger posting of its reference dated within the retry window before the
-    request's UTC date; a reversal matches any ledger reversal of its reference. Both joins are
-    semi joins keyed on the reference, so the (small) batch side prunes the ledger.
+    request's UTC date; a reversal matches any ledger reversal of its reference.
     ``prior`` (request_id, reference, route) lists requests of earlier batches of a stream; they
     count as earlier requests but are not reported.
     """
     reqs = classified.where(F.col("route").isin(ROUTE_POST, ROUTE_REVERSE)).select(
         "request_id", "reference", "is_reverse", "route", utc_date(F.col("received_at")).alias("_day")
     )
-    # The batch's keys are the build side (broadcast when proven small), so the ledger is streamed
-    # through the join instead of being shuffled.
-    keys = checked_broadcast(reqs.select("request_id", "reference", "route", "_day"), BATCH_KEYS_ROW_LIMIT)
-    postings = ledger.where(F.col("is_return") == 0).select(F.col("txn_id").alias("_l_txn"), F.to_date("txn_ts").alias("_l_day"))
-    reversals = ledger.where(F.col("is_return") == 1).select(F.col("txn_id").alias("_r_txn"))
-    post_hit = postings.join(
-        keys.where(F.col("route") == ROUTE_POST),
-        (F.col("reference") == F.col("_l_txn")) & (F.col("_l_day") >= F.date_sub(F.col("_day"), rules.retry_days)),
-    ).select("request_id")
-    rev_hit = reversals.join(keys.where(F.col("route") == ROUTE_REVERSE), F.col("reference") == F.col("_r_txn")).select("request_id")
-    hits = post_hit.unionByName(rev_hit).distinct().select("request_id", F.lit(True).alias("_in_ledger"))
+    # The batch's references prune the ledger in one pass. What is left is reduced to a row per reference, so a
+    # reference with many requests and many ledger rows never pairs them.
+    references = checked_broadcast(reqs.select(F.col("reference").alias("txn_id")).distinct(), BATCH_KEYS_ROW_LIMIT)
+    booked = ledger.join(references, "txn_id", "left_semi").groupBy(F.col("txn_id").alias("_l_txn")).agg(
+        F.max(F.when(F.col("is_return") == 0, F.to_date("txn_ts"))).alias("_last_post"),
+        F.max(F.col("is_return") == 1).alias("_reversed"),
+    )
+    recent = F.col("_last_post") >= F.date_sub(F.col("_day"), rules.retry_days)
+    in_ledger = F.coalesce(F.when(F.col("route") == ROUTE_POST, recent).otherwise(F.col("_reversed")), F.lit(False))
     # The first request per (reference, direction) as a partial aggregate joined back, so a
     # reference repeated very often collapses map-side instead of being sorted in one task.
     firsts = reqs.groupBy(F.col("reference").alias("_f_ref"), F.col("route").alias("_f_route")).agg(F.min("request_id").alias("_first"))
@@ -59,12 +56,12 @@ def detect_retries(
         earlier = (first < F.col("request_id")) | F.col("_in_prior")
     else:
         earlier = first < F.col("request_id")
-    tagged = reqs.withColumn("_earlier", earlier).join(hits, "request_id", "left")
-    return tagged.where(F.col("_in_ledger").isNotNull() | F.col("_earlier")).select(
+    tagged = reqs.withColumn("_earlier", earlier).join(booked, F.col("reference") == F.col("_l_txn"), "left").withColumn("_in_ledger", in_ledger)
+    return tagged.where(F.col("_in_ledger") | F.col("_earlier")).select(
         "request_id",
         "reference",
         "is_reverse",
-        F.when(F.col("_in_ledger").isNotNull(), F.lit("ledger")).otherwise(F.lit("batch")).alias("source"),
+        F.when(F.col("_in_ledger"), F.lit("ledger")).otherwise(F.lit("batch")).alias("source"),
     )
 
 
