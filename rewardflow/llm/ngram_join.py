@@ -3,7 +3,8 @@
 N-grams are ordered from rare to frequent. Two similar documents must share something at the start of
 that order: one rare n-gram, or two frequent ones that follow each other. Documents are indexed by those
 only. Candidates are checked on their full sets. Within a group of near-copies every document is first checked
-against the most typical one; what that leaves apart is compared by how it differs from that one.
+against the most typical one; what that leaves apart is compared by how it differs from that one, or, where it
+has little in common with it, by the order of all its n-grams.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ RARE = 32  # n-grams in more documents than this are indexed in pairs
 # those that share at least CLOSE percent by their changes. Two similar documents differ in this share by at
 # most a fifth, so each pair falls into one class or the other.
 CLOSE, FAR = 40, 61
+MOST_BITS = 1 << 27  # of the bit map that all tasks get
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,6 +83,26 @@ class Bounds:
         return n * (100 - self.percent) // self.percent
 
 
+def repeated_bits(repeated: DataFrame) -> np.ndarray:
+    """A bit map with the places of all n-grams in ``repeated``, to leave out most others before they are shuffled.
+
+    It has about 16 bits for every n-gram but never more than ``MOST_BITS`` (16 MB). Beyond that more n-grams than
+    needed pass, which the join with ``repeated`` drops.
+    """
+    bits = 1 << min(MOST_BITS.bit_length() - 1, max(6, (16 * repeated.count()).bit_length()))
+    place = F.col("gram").bitwiseAND(F.lit(bits - 1))
+    words = repeated.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(gram & 63 AS INT))")).alias("bits")).toArrow()
+    out = np.zeros(bits // 64, dtype=np.uint64)
+    out[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def in_bits(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each n-gram's place is set in a bit map."""
+    place = grams & np.uint64(64 * len(bits) - 1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def index_keys(bounds: Bounds, n: int, ordered: int, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Keys of a set's index entries, from its n-grams that other documents have too.
 
@@ -150,6 +172,38 @@ def pairs_by_changes(versions: DataFrame, percent: int) -> DataFrame:
     return met(strange, keys.where("similar")).union(met(strange.where("early"), strange.where("early"))).distinct()
 
 
+def pairs_in_order(docs: DataFrame, full: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between ``docs`` and pairs of them that may be similar too.
+
+    ``docs`` has a document ``a``, the size ``n`` of its set and its ``component``; ``full`` has all sets. All their
+    n-grams are put in order from rare to frequent. What two documents have before the first n-gram that they share
+    is in one of them only, so in similar ones little comes before it. Of the documents that share such an n-gram,
+    the one that has it earliest has the least of its own. All others are compared with that one. Only those that
+    remain in different groups are paired.
+    """
+    grams = full.withColumnRenamed("node", "a").join(docs, "a", "left_semi").select("a", F.explode("grams").alias("gram"))
+    counts = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
+    known = grams.join(counts, "gram").groupBy("a").agg(F.array_sort(F.collect_set(F.struct("n", "gram"))).alias("common"))
+    own = F.col("n") - F.size("common")  # n-grams that no other has come first
+    early = F.floor(F.col("n") * (100 - percent) / 100) + 1 - own
+    placed = docs.join(known, "a").where(early > 0).select("a", "n", "component", own.alias("own"), F.posexplode(F.slice(F.col("common")["gram"], F.lit(1), early.cast("int"))).alias("nr", "gram"))
+    placed = stored(placed.select("a", "n", "component", "gram", (F.col("own") + F.col("nr")).alias("place")))
+
+    def may_match(place: Column, n: Column) -> Column:
+        return (F.col("place") + place) * (100 + percent) <= (F.col("n") + n) * (100 - percent)
+
+    first = placed.groupBy("gram").agg(F.min(F.struct("place", "a", "n")).alias("first"), F.count("*").alias("sharing")).where("sharing > 1")
+    met = placed.join(first, "gram").where((F.col("a") != F.col("first.a")) & may_match(F.col("first.place"), F.col("first.n")))
+    links = stored(compared(met.select("a", F.col("first.a").alias("b")).distinct(), full, percent).where("similar").select("a", "b"))
+    # A document's group is now the one of its component, joined with those that the new links lead to.
+    group = docs.select("a", F.col("component").alias("b")).where("a <> b")
+    found = stored(components(links.union(group))).select(F.col("node").alias("a"), F.col("component").alias("joined"))
+    left = placed.join(found, "a", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+    other = left.select("gram", *[F.col(c).alias(f"{c}_2") for c in ("a", "n", "component", "place")])
+    rest = left.join(other, "gram").where((F.col("component") < F.col("component_2")) & may_match(F.col("place_2"), F.col("n_2")))
+    return links, rest.select("a", F.col("a_2").alias("b")).distinct()
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by similar sets of word n-grams.
 
@@ -210,7 +264,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     grams = nodes.select("node", F.explode("grams").alias("gram"))
     # Stored, so that the join shuffles both sides and Spark can split an n-gram of very many documents.
     shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
-    by_node = grams.join(shared, "gram").groupBy("node").agg(F.collect_list(F.struct("gram", "n")).alias("shared"))
+    bits = repeated_bits(shared)
+
+    def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sets = b.column("grams")
+            values = sets.flatten().to_numpy()
+            kept = np.flatnonzero(in_bits(bits, values.view(np.uint64)))
+            row = np.searchsorted(np.asarray(sets.offsets) - sets.offsets[0].as_py(), kept, side="right") - 1
+            yield pa.RecordBatch.from_arrays([b.column("node").take(pa.array(row)), pa.array(values[kept])], names=["node", "gram"])
+
+    some = nodes.select("node", "grams").mapInArrow(maybe_repeated, f"node {id_type}, gram long")
+    by_node = some.join(shared, "gram").groupBy("node").agg(F.collect_list(F.struct("gram", "n")).alias("shared"))
     by_node = by_node.join(nodes.drop("set_key", "grams"), "node")
     index = stored(by_node.mapInArrow(entries, f"key long, node {id_type}, n long, own double"))
 
@@ -237,12 +302,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     split = versions.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("a_n").alias("largest"), strange).where("low < high").drop("low", "high")
     rest = pairs_by_changes(stored(versions.join(split, "b")), percent)
     # Documents that only happen to share a key with the typical one.
-    strays = index.select("key", "n", F.col("node").alias("a"), hub).join(stars.where("far").select("a", "b"), ["a", "b"])
-    strays = stored(labelled(strays, "a"))
-    one, two = (strays.select("key", F.col("a").alias(s), F.col("n").alias(f"{s}_n"), F.col("component").alias(f"{s}_component")) for s in "ab")
-    near = F.least("a_n", "b_n") * 100 >= percent * F.greatest("a_n", "b_n")
-    rest = rest.union(one.join(two, "key").where((F.col("a_component") < F.col("b_component")) & near).select("a", "b")).distinct()
-    final = components(links.union(compared(rest, full, percent).where("similar").select("a", "b")))
+    strays = index.select("n", F.col("node").alias("a"), hub).join(stars.where("far").select("a", "b"), ["a", "b"])
+    strays = stored(labelled(strays.select("a", "n").distinct(), "a"))
+    more, others = pairs_in_order(strays, full, percent)
+    final = components(links.union(more).union(compared(rest.union(others).distinct(), full, percent).where("similar").select("a", "b")))
 
     groups = nodes.select("set_key", "node").join(final, "node", "left").select("set_key", F.coalesce("component", "node").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "set_key").join(stored(groups), "set_key", "left").select(

@@ -59,6 +59,17 @@ def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
     assert kept[2] == kept[1] - {(8, a + " indeed")}
 
 
+def test_columns_with_the_names_of_inner_ones_stay(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 40), "en", "site0", None) for i in range(8)]
+    names = ["row", "doc", "pass", "times", "count", "a.b"]
+    docs = documents(spark, rows + rows[:1]).selectExpr("*", *[f"concat('{n}', doc_id) AS `{n}`" for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert {tuple(r) for r in out.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_run_and_empty_table(spark, tmp_path):
     out = corpus_pipeline.run(spark, save_tables(spark, tmp_path / "t", corpus()))
     assert out.count() > 0 and {"sequence_id", "offset", "ids"} <= set(out.columns)
