@@ -14,18 +14,31 @@ from rewardflow.llm.language import UNDETERMINED, identify, learn_languages
 from rewardflow.llm.mixing import mix
 from rewardflow.llm.ngram_join import similar_documents
 from rewardflow.llm.packing import default_tokenizer, pack, token_pieces
-from rewardflow.llm.rows import read_corpus
+from rewardflow.llm.rows import read_corpus, stored
 from rewardflow.session import scratch_path
 
 
+# The id and a hash of the text: it tells apart documents that share an id or have none.
+ROW = "struct(doc_id, xxhash64(coalesce(text, '')) AS text_hash) AS row"
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Adds ``row``, the id and a hash of the text: it tells apart documents that share an id or have none."""
-    return docs.withColumn("row", F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")))
+    """What the operators read of a document, with ``row`` as its key."""
+    return docs.selectExpr(ROW, "text", "lang", "source")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Each document's ``row`` key and, in ``doc``, all its columns, whatever their names."""
+    return docs.selectExpr(ROW, "struct(*) AS doc")
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose row key is not a ``doc_id`` of ``dropped``."""
-    return with_row_key(docs).join(dropped.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
+    """The documents whose row key is not a ``doc_id`` of ``dropped``.
+
+    The dropped keys are stored first: Spark then knows their size and shuffles no texts if they are few.
+    """
+    keys = stored(dropped.select(F.col("doc_id").alias("row")).distinct())
+    return packed(docs).join(keys, "row", "left_anti").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +57,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keeps the copy with the largest id of every text. Rows that repeat both id and text become one."""
     keyed = with_row_key(docs)
     index = DigestIndex(spark, scratch_path(spark, "digest-index"), keyed.schema["row"].dataType.simpleString())
-    return without(docs, deduplicate(keyed, index, id_col="row").where("NOT kept")).dropDuplicates(["doc_id", "text"])
+    kept = packed(without(docs, deduplicate(keyed, index, id_col="row").where("NOT kept")))
+    repeated = stored(kept.groupBy("row").count().where("count > 1").select("row"))
+    single = kept.join(repeated, "row", "left_anti")
+    return single.union(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +77,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document appears as often as the mix takes its words. A last incomplete pass counts as a whole one for
     as large a share of documents as it covers, chosen by a hash of its id and text.
     """
-    keyed = with_row_key(docs)
-    sized, mixed, _ = mix(keyed, id_col="row")
+    sized, mixed, _ = mix(with_row_key(docs), id_col="row")
     taken = mixed.groupBy("doc_id").agg(F.sum(F.col("until") - F.col("first")).alias("taken"))
     words = sized.groupBy("doc_id").agg(F.sum("size").alias("size"))
     chance = F.pmod(F.xxhash64(F.lit("pass"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     times = taken.join(words, "doc_id").select(F.col("doc_id").alias("row"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("times")).where("times > 0")
-    return keyed.join(times, "row").withColumn("pass", F.explode(F.expr("sequence(1, times)"))).select(docs.columns)
+    return packed(docs).join(times, "row").select("doc", F.explode(F.expr("sequence(1, times)"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
