@@ -16,6 +16,10 @@ from rewardflow.llm.licenses import document_licenses, parse_expression, scan_li
         ("(MIT", None),
         ("OR MIT", None),
         ("", None),
+        ("see the LICENSE file", None),
+        ("tag is required", None),
+        (")", None),
+        ("GPL-2.0+ OR LicenseRef-Own", (["gpl-2.0+", "licenseref-own"], True)),
     ],
 )
 def test_expressions(text, expected):
@@ -43,3 +47,15 @@ def test_tags_are_found_in_place(spark):
     found = row["expressions"][0]
     assert (text[found["start"] :].startswith("MIT OR"), found["labels"], found["choice"], row["score"]) == (True, ["gpl-2.0-only", "mit"], True, 1.0)
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_one_licence_has_one_label_and_prose_has_none(spark, tmp_path):
+    texts = {
+        "SPDX-License-Identifier: see the LICENSE file": "",
+        "the SPDX-License-Identifier: tag is required": "",
+        "SPDX-License-Identifier: Apache-2.0\nLicensed under the Apache License, Version 2.0": "apache",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose": "isc",
+    }
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
+    out = document_licenses(spark, save_tables(spark, tmp_path / "t", rows)).collect()
+    assert {r["doc_id"]: r["labels"] for r in out} == dict(enumerate(texts.values()))
