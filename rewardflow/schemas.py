@@ -109,3 +109,6 @@ GRADE_REWARD = struct(
     ("entity_id", L), ("student_id", S), ("created_at", TS), ("updated_at", TS), ("amount", I),
     ("is_return", I), ("status", I), ("is_transaction", I), ("mark_max", I),
 )
+GRADE_PAYOUT = struct(
+    ("student_id", S), ("pay_day", DT), ("earned", L), ("clawed_back", L), ("debt_before", L), ("paid", L), ("debt_after", L),
+)
