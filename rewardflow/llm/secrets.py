@@ -1,13 +1,13 @@
 """Finds secrets in texts: known key formats, and tokens that look random.
 
 Known formats are found by pattern. Other tokens of an encoding's alphabet pass a battery of randomness
-tests: even use of the alphabet, runs, and correlation of neighbours. A token that no test gives away as
-written language is reported. How strict the tests are is set per length by controlling the share of real
-keys among the tokens they dismiss.
+tests: even use of the alphabet, runs, and correlation of neighbours. What looks random enough is reported.
+How much is enough is set per length, so that few of the reported tokens are ordinary names.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -28,32 +28,67 @@ SYMBOLS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+BLOCK = 64  # values that are combined one after another at a time
 CELLS = 8  # equal parts of an alphabet whose use is compared
-FALSE_DISCOVERIES = 0.05
-P_STEPS = 50  # p-values are counted in steps of a fiftieth of their negative logarithm
-MOST_SURPRISE = 100.0  # larger negative logarithms count as this
+FALSE_DISCOVERIES = 0.05  # the share of reported tokens that may be ordinary names
+P_STEPS = 40  # p-values are counted in steps of a fortieth; the lowest step is never reported
 FOUND = "array<struct<begin: int, nr: int, kind: string, until: int, word: string>>"
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], start: int) -> Column:
+    """For each value of an array, ``combine`` over it and all before it.
+
+    Growing an array copies it each time, so this is done in blocks first; the time is then near linear.
+    """
+
+    def whole(part: Column) -> Column:
+        grown = F.aggregate(part, F.array(F.lit(start)), lambda acc, v: F.concat(acc, F.array(combine(F.element_at(acc, -1), v))))
+        return once(grown, lambda out: F.slice(out, F.lit(2), F.size(out) - 1))
+
+    def joined(blocks: Column) -> Column:
+        ends = whole(F.transform(blocks, lambda b: F.coalesce(F.try_element_at(b, F.lit(-1)), F.lit(start))))
+        before = F.concat(F.array(F.lit(start)), F.slice(ends, F.lit(1), F.size(ends) - 1))
+        return F.flatten(F.zip_with(blocks, before, lambda b, first: F.transform(b, lambda v: combine(first, v))))
+
+    def in_blocks(v: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(v)), F.lit(BLOCK))
+        return once(F.transform(starts, lambda i: whole(F.slice(v, i, F.lit(BLOCK)))), joined)
+
+    return once(values, in_blocks)
+
+
 def matches(text: Column, nr: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Places of the leftmost, non-overlapping matches whose ``group`` has at least ``least`` characters.
 
     The lengths of the matches and of the pieces between them give the places. Shorter matches are left
     out but still use up their text.
     """
-    none = F.array().cast(FOUND)
     words = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
     parts = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"), words.alias("word"), counted.alias("counted"))
 
-    def step(acc: Column, part: Column) -> Column:
-        begin = acc["at"] + part["gap"]
-        until = begin + F.coalesce(F.length(part["word"]), F.lit(0))
-        found = F.struct(begin.alias("begin"), F.lit(nr).alias("nr"), F.lit(kind).alias("kind"), until.alias("until"), part["word"].alias("word"))
-        return F.struct(until.alias("at"), F.when(part["counted"] >= least, F.concat(acc["out"], F.array(found))).otherwise(acc["out"]).alias("out"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: p["gap"] + F.coalesce(F.length(p["word"]), F.lit(0))), add, 0)
+        long = F.filter(F.zip_with(parts, ends, lambda p, until: F.struct(p.alias("part"), until.alias("until"))), lambda m: m["part"]["counted"] >= least)
+        word = lambda m: m["part"]["word"]
+        return F.transform(long, lambda m: F.struct((m["until"] - F.length(word(m))).alias("begin"), F.lit(nr).alias("nr"), F.lit(kind).alias("kind"), m["until"].alias("until"), word(m).alias("word")))
+
+    return F.when(text.rlike(pattern), once(parts, placed)).otherwise(F.array().cast(FOUND))
+
 
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda acc: acc["out"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+def apart_from_known(spans: Column) -> Column:
+    """The spans, in order of place, without the tokens that overlap a span of a known kind."""
+    last = 2**31 - 1
+
+    def checked(spans: Column) -> Column:
+        known = lambda s, value, other: F.when(s["nr"] < len(KINDS), value).otherwise(F.lit(other))
+        covered = running(F.transform(spans, lambda s: known(s, s["until"], 0)), F.greatest, 0)
+        following = F.reverse(running(F.reverse(F.transform(spans, lambda s: known(s, s["begin"], last))), F.least, last))
+        around = F.zip_with(spans, F.arrays_zip(covered.alias("covered"), following.alias("following")), lambda s, a: F.struct(s.alias("span"), a.alias("known")))
+        free = F.filter(around, lambda s: (s["span"]["nr"] < len(KINDS)) | ((s["known"]["covered"] <= s["span"]["begin"]) & (s["known"]["following"] >= s["span"]["until"])))
+        return F.transform(free, lambda s: s["span"])
+
+    return once(F.sort_array(spans), checked)
 
 
 def upper_tail(z: Column) -> Column:
@@ -108,17 +143,21 @@ def randomness(word: Column) -> Column:
     return once(cell, tests)
 
 
-def dismissal_levels(tokens: DataFrame) -> dict[int, float]:
-    """Per length class, the p-value up to which tokens are taken for written language.
+def random_levels(tokens: DataFrame) -> dict[int, float]:
+    """Per length class, the p-value from which on tokens are reported.
 
-    Benjamini and Hochberg's rule, on counts of p-values in small steps: among the dismissed tokens at most
-    a share of ``FALSE_DISCOVERIES`` is expected to be random.
+    Random keys have all p-values equally often, and ordinary names hardly ever have one above a half. So the
+    tokens above a half tell how many random keys lie above any other level. What is there beyond that number
+    is false. The lowest level is taken at which this is at most a share of ``FALSE_DISCOVERIES``, give or take
+    a standard error.
     """
-    steps = tokens.groupBy("size_class", F.floor(F.least(-F.log(F.greatest("p", F.lit(1e-300))), F.lit(MOST_SURPRISE)) * P_STEPS).alias("step")).count()
+    steps = tokens.groupBy("size_class", F.least(F.floor(F.col("p") * P_STEPS), F.lit(P_STEPS - 1)).alias("step")).count()
     of_class = Window.partitionBy("size_class")
-    counted = steps.select("size_class", F.exp(-F.col("step") / P_STEPS).alias("p"), F.sum("count").over(of_class.orderBy(F.desc("step"))).alias("below"), F.sum("count").over(of_class).alias("all"))
-    passed = counted.where(F.col("p") <= FALSE_DISCOVERIES * F.col("below") / F.col("all"))
-    return {r["size_class"]: r["p"] for r in passed.groupBy("size_class").agg(F.max("p").alias("p")).collect()}  # a row per power of two
+    above = F.sum("count").over(of_class.orderBy(F.desc("step")))
+    sure = F.coalesce(F.sum(F.when(F.col("step") * 2 >= P_STEPS, F.col("count"))).over(of_class), F.lit(0))
+    counted = steps.select("size_class", "step", above.alias("above"), (2 * sure * (1 - F.col("step") / P_STEPS)).alias("random"))
+    passed = counted.where((F.col("step") > 0) & (F.col("above") - F.col("random") <= FALSE_DISCOVERIES * F.col("above") + F.sqrt("above")))
+    return {r["size_class"]: r["step"] / P_STEPS for r in passed.groupBy("size_class").agg(F.min("step").alias("step")).collect()}  # a row per power of two
 
 
 def size_class(word: Column) -> Column:
@@ -134,19 +173,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     overlaps none of the others). A NULL text counts as empty; other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    known = F.concat(*[matches(text, nr, kind, *rule) for nr, (kind, rule) in enumerate(KINDS.items())])
-    tokens = F.transform(matches(text, len(KINDS), "random", TOKEN, 0, 20), lambda t: F.struct(t.alias("token"), size_class(t["word"]).alias("size_class"), randomness(t["word"]).alias("p")))
-    scanned = stored(docs.select(F.col(id_col).alias("doc_id"), known.alias("known"), tokens.alias("tokens")))
-    levels = dismissal_levels(scanned.select(F.inline("tokens")))
-
-    def dismissed(t: Column) -> Column:
-        return reduce(lambda a, b: a | b, [(t["size_class"] == c) & (t["p"] <= p) for c, p in levels.items()], F.lit(False))
+    found = [matches(text, nr, kind, *rule) for nr, (kind, rule) in enumerate(KINDS.items())]
+    spans = apart_from_known(F.concat(*found, matches(text, len(KINDS), "random", TOKEN, 0, 20)))
+    tested = F.transform(spans, lambda s: F.struct(s.alias("span"), size_class(s["word"]).alias("size_class"), F.when(s["nr"] == len(KINDS), randomness(s["word"])).alias("p")))
+    scanned = stored(docs.select(F.col(id_col).alias("doc_id"), tested.alias("tested")))
+    levels = random_levels(scanned.select(F.inline("tested")).where("p IS NOT NULL"))
 
-    def overlaps(t: Column) -> Column:
-        return F.exists("known", lambda k: (k["begin"] < t["token"]["until"]) & (t["token"]["begin"] < k["until"]))
+    def random(t: Column) -> Column:
+        return reduce(lambda a, b: a | b, [(t["size_class"] == c) & (t["p"] >= p) for c, p in levels.items()], F.lit(False))
 
-    added = F.transform(F.filter("tokens", lambda t: ~dismissed(t) & ~overlaps(t)), lambda t: t["token"])
-    return scanned.select("doc_id", F.array_sort(F.concat("known", added)).alias("secrets"))
+    kept = F.filter("tested", lambda t: t["p"].isNull() | random(t))
+    return scanned.select("doc_id", F.transform(kept, lambda t: t["span"]).alias("secrets"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
