@@ -18,6 +18,7 @@ from rewardflow.operators.relational import explode_matching, first_per_key, uni
 from rewardflow.plans.dictionaries import Dictionaries
 from rewardflow.schemas import HISTORY, REFERRAL_REWARDS
 from rewardflow.session import scratch_path
+from rewardflow.sources.buckets import BucketedTable
 from rewardflow.sources.tables import Tables
 
 PAYING_PARTNER_TYPE = "agent_remote"  # the only partner type that pays
@@ -253,6 +254,27 @@ def referral_reward_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync_rewards(t.referral_rewards, legs).where(F.col("action") != "unchanged")
 
 
+def reward_table(spark: SparkSession, root: str, buckets: int = 64) -> BucketedTable:
+    """The stored reward table, in buckets of its key."""
+    return BucketedTable(spark, root, REFERRAL_REWARDS, ["referral_id", "customer_id"], buckets)
+
+
+def referral_reward_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored reward table after each month's invites were synced, one batch per month.
+
+    A month rewrites only the buckets in which it inserts or updates a reward. Months stored before are skipped.
+    """
+    t = Tables(spark, tables_dir)
+    table = reward_table(spark, root or scratch_path(spark, "referral-reward-table"))
+    table.create(t.referral_rewards)
+    month = F.date_format("created_at", "yyyy-MM")
+    invites = t.referral_invites.where(F.col("partner_type") == PAYING_PARTNER_TYPE)
+    for (batch,) in invites.select(month).distinct().orderBy(F.asc_nulls_first(month)).collect():
+        legs = reward_legs(invites.where(month.eqNullSafe(F.lit(batch))), t.bank_customers, DEFAULT_AS_OF, DEFAULT_CHANGE_DATE)
+        table.upsert(f"invites of {batch}", legs, sync_rewards)
+    return table.read()
+
+
 def paid_referral_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows for paid friends-programme rewards, with payout details and the counterpart's name."""
     t = Tables(spark, tables_dir)
