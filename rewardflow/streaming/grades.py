@@ -60,7 +60,7 @@ def run_reward_stream(spark: SparkSession, stream: DataFrame, root: str) -> tupl
 def grade_reward_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reward rows appended by streaming the grade feed."""
     root = scratch_path(spark, "grade-stream")
-    rewards, _ = run_reward_stream(spark, read_table_stream(spark, tables_dir, "grade_events", files_per_batch=1), root)
+    rewards, _ = run_reward_stream(spark, read_table_stream(spark, tables_dir, "grade_events"), root)
     return rewards
 
 
@@ -88,4 +88,4 @@ def run_late_tolerant_stream(spark: SparkSession, stream: DataFrame, out_path: s
 def grade_late_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reward rows of the grade feed streamed with a 48-hour lateness allowance."""
     root = scratch_path(spark, "grade-late-stream")
-    return run_late_tolerant_stream(spark, read_table_stream(spark, tables_dir, "grade_events", files_per_batch=1), f"{root}/out", f"{root}/checkpoint")
+    return run_late_tolerant_stream(spark, read_table_stream(spark, tables_dir, "grade_events"), f"{root}/out", f"{root}/checkpoint")

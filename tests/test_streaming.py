@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,6 +15,7 @@ from table_checks import norm
 from rewardflow.plans import grades
 from rewardflow.plans.cashback import jobs
 from rewardflow.schemas import CASHBACK_REQUESTS, GRADE_EVENTS
+from rewardflow.sources.tables import read_table_stream
 from rewardflow.streaming import cashback as sc
 from rewardflow.streaming import grades as sg
 
@@ -133,3 +135,26 @@ def test_late_stream_only_drops_late_events(spark, odd, tmp_path):
             allowed.add(e.event_uuid)
         newest = t if newest is None or t > newest else newest
     assert set(want) - set(ids) <= allowed
+
+
+def write_small_files(folder, rows, parts):
+    """``parts`` files of equal age, the last ones written first, with rows in the order of their names."""
+    folder.mkdir()
+    for i in reversed(range(parts)):
+        lo, hi = i * rows.num_rows // parts, (i + 1) * rows.num_rows // parts
+        pq.write_table(rows.slice(lo, hi - lo), folder / f"part-{i:04d}.parquet")
+        os.utime(folder / f"part-{i:04d}.parquet", (1_000_000, 1_000_000))
+
+
+def test_small_files_share_a_micro_batch_and_keep_their_order(spark, tmp_path):
+    write_small_files(tmp_path / "cashback_requests.parquet", pa.table({"request_id": list(range(60))}), 12)
+
+    def batches(name, **size):
+        seen = []
+        stream = read_table_stream(spark, str(tmp_path), "cashback_requests", **size).select("request_id")
+        q = stream.writeStream.foreachBatch(lambda df, _: seen.append(sorted(r.request_id for r in df.collect())))
+        q.option("checkpointLocation", str(tmp_path / name)).trigger(availableNow=True).start().awaitTermination()
+        return seen
+
+    assert batches("together") == [list(range(60))]
+    assert batches("apart", batch_bytes=1) == [list(range(i, i + 5)) for i in range(0, 60, 5)]
