@@ -158,3 +158,11 @@ def test_small_files_share_a_micro_batch_and_keep_their_order(spark, tmp_path):
 
     assert batches("together") == [list(range(60))]
     assert batches("apart", batch_bytes=1) == [list(range(i, i + 5)) for i in range(0, 60, 5)]
+
+
+def test_dedup_of_many_small_files_follows_the_order_of_requests(spark, tmp_path):
+    at = [dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc) + timedelta(days=3 * i) for i in range(12)]
+    schema = pa.schema([("request_id", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), ("reference", pa.string()), ("is_reverse", pa.int16())])
+    requests = pa.table({"request_id": list(range(12)), "received_at": at, "reference": ["r"] * 12, "is_reverse": [0] * 12}, schema=schema)
+    write_small_files(tmp_path / "cashback_requests.parquet", requests, 12)
+    assert sorted(r.request_id for r in sc.request_dedup_stream(spark, str(tmp_path)).collect()) == [0, 3, 6, 9]
