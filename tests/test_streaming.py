@@ -166,3 +166,15 @@ def test_dedup_of_many_small_files_follows_the_order_of_requests(spark, tmp_path
     requests = pa.table({"request_id": list(range(12)), "received_at": at, "reference": ["r"] * 12, "is_reverse": [0] * 12}, schema=schema)
     write_small_files(tmp_path / "cashback_requests.parquet", requests, 12)
     assert sorted(r.request_id for r in sc.request_dedup_stream(spark, str(tmp_path)).collect()) == [0, 3, 6, 9]
+
+
+def grade_feed(n):
+    """Made-up events, ten days apart."""
+    days = [(dt.date(2026, 1, 1) + timedelta(days=10 * i)).isoformat() for i in range(n)]
+    same = {"data_type_changed": "final_score", "entity_type": "final_score", "action_type": "created", "student_iin": "s"}
+    return pa.table({"event_uuid": [f"{i:04}" for i in range(n)], "date_action": [f"{d}T00:00:00Z" for d in days], **{k: [v] * n for k, v in same.items()}})
+
+
+def test_no_event_of_many_small_files_counts_as_late(spark, tmp_path):
+    write_small_files(tmp_path / "grade_events.parquet", grade_feed(12), 12)
+    assert sorted(r.event_id for r in sg.grade_late_event_stream(spark, str(tmp_path)).collect()) == [f"{i:04}" for i in range(12)]
