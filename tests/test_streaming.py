@@ -178,3 +178,11 @@ def grade_feed(n):
 def test_no_event_of_many_small_files_counts_as_late(spark, tmp_path):
     write_small_files(tmp_path / "grade_events.parquet", grade_feed(12), 12)
     assert sorted(r.event_id for r in sg.grade_late_event_stream(spark, str(tmp_path)).collect()) == [f"{i:04}" for i in range(12)]
+
+
+def test_rewards_of_many_small_files_are_priced_together(spark, tmp_path, monkeypatch):
+    write_small_files(tmp_path / "grade_events.parquet", grade_feed(12), 12)
+    batches, price = [], sg.GradeBatchPricer.__call__
+    monkeypatch.setattr(sg.GradeBatchPricer, "__call__", lambda self, batch, n: (batches.append(n), price(self, batch, n))[1])
+    assert sg.grade_reward_stream(spark, str(tmp_path)).count() == 12
+    assert batches == [0]
