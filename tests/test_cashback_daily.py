@@ -38,3 +38,33 @@ def test_days_are_booked_in_order(spark, odd, tmp_path):
     bookings.book(second)
     with pytest.raises(ValueError):
         bookings.book(first)
+
+
+def test_a_day_reads_only_its_own_events_and_totals(spark, odd, tmp_path):
+    requests = read_table(spark, odd, "cashback_requests").where("received_at < '2026-06-04'")
+    bookings = DailyBookings(CashbackInputs(spark, odd, requests=requests), table_path(odd, LEDGER), str(tmp_path))
+    days = bookings.days()
+    for table in (bookings.events, bookings.seeds):
+        files = [set(table.where(F.col("batch_day") == F.lit(d)).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]) for d in days]
+        assert len(days) > 1 and all(f"batch_day={d}/" in name for d, names in zip(days, files) for name in names)
+        assert all(files)
+
+
+def test_only_totals_that_prices_depend_on_are_folded(spark):
+    def rows(*values):
+        names = ("g_client", "kind", "month", "day", "mask", "s_std", "s_eco_a", "s_eco_b", "s_capx", "as_of")
+        given = spark.createDataFrame(values, "g_client string, kind string, month string, day string, mask int, s_std int, s_eco_a int, s_eco_b int, s_capx int, as_of string")
+        missing = [f for f in replay.FOLD_EVENT if f.name not in names]
+        return given.select("*", *[F.lit(None).alias(f.name) for f in missing]).select(*[F.col(f.name).cast(f.dataType) for f in replay.FOLD_EVENT])
+
+    months = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in range(1, 13)]
+    totals = rows(
+        *[("a", "seed_month", m, None, replay.STD, 5, 0, 0, 0, None) for m in months],
+        *[("a", "seed_month", m, None, replay.CAPX, 0, 0, 0, 2, None) for m in months],
+        ("a", "seed_day", None, "2025-03-07", replay.CAPX, 0, 0, 0, 1, None), ("a", "seed_day", None, "2025-03-08", replay.CAPX, 0, 0, 0, 1, None),
+        ("b", "seed_month", months[0], None, replay.STD, 5, 0, 0, 0, None),
+    )
+    events = rows(("a", "post", None, None, replay.STD, None, None, None, None, "2025-03-07"))
+    got = replay.seed_events_from_totals(totals, events).selectExpr("kind", "string(coalesce(day, month)) at", "mask", "int(s_std)", "int(s_capx)").collect()
+    assert sorted(r[0:1] + r[2:] for r in got) == [("seed_day", replay.CAPX, 0, 1), ("seed_month", replay.STD, 5, 0), ("seed_month", replay.CAPX, 0, 48)]
+    assert {r["at"] for r in got if r["mask"] == replay.STD or r["kind"] == "seed_day"} == {"2025-03-01", "2025-03-07"}
