@@ -13,18 +13,18 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus, stored, text_slices
+from rewardflow.llm.rows import ENCODED_TOGETHER, read_corpus, stored, text_slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE = 1 << 16  # characters
-STRETCH_CACHE = 1_000_000
+STRETCH_CACHE = 200_000  # kept by each Python worker, some 40 MB
 STRETCHES = re.compile(r"[^ \t\n\r]+")
 FIRST_WINDOW = 8  # tokens on each side of a seam
 
@@ -37,20 +37,30 @@ class WordEndTokenizer:
     """A ``tokenizers`` file whose byte-pair model marks the last token of every word with a suffix."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, models
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
-        self.suffix = model["end_of_word_suffix"]
-        self.strings = {i: s for s, i in model["vocab"].items()}
-        self.unended = models.BPE(vocab=model["vocab"], merges=[tuple(m) for m in model["merges"]])
+        self.suffix = self.tokenizer.model.end_of_word_suffix
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.known: dict[str, bytes] = {}
+        self.path = path
+
+    @cached_property
+    def strings(self) -> dict[int, str]:
+        return {i: s for s, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+
+    @cached_property
+    def unended(self):
+        """The model for pieces that end inside a word. Few texts need it, so it is not loaded before."""
+        from tokenizers import models
+
+        with open(self.path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        return models.BPE(vocab=model["vocab"], merges=[tuple(m) for m in model["merges"]])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
@@ -58,8 +68,10 @@ class WordEndTokenizer:
             self.known.clear()
         split = [STRETCHES.findall(t) for t in texts]
         new = list(set().union(*split) - self.known.keys())
-        for stretch, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[stretch] = np.array(e.ids, dtype="<u4").tobytes()
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            some = new[at : at + ENCODED_TOGETHER]
+            for stretch, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[stretch] = np.array(e.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
 
     def decode(self, ids: list[bytes]) -> list[str]:

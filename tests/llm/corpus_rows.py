@@ -30,3 +30,18 @@ def save_tables(spark, folder, rows: list[tuple]) -> str:
     """Stores the rows as the ``documents`` table of a new folder."""
     documents(spark, rows).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
+
+
+class CountingTokenizer:
+    """Passes everything on to ``tokenizer`` and notes how many words it is given at once."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.sizes: list[int] = []
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, words, **options):
+        self.sizes.append(len(words))
+        return self.tokenizer.encode_batch_fast(words, **options)

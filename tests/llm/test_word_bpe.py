@@ -4,7 +4,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from corpus_rows import corpus, documents, save_tables
+from corpus_rows import CountingTokenizer, corpus, documents, save_tables
+from rewardflow.llm.rows import ENCODED_TOGETHER
 from rewardflow.llm.word_bpe import TOKENIZER_FILE, WordEndTokenizer, decode_tokens, document_tokens, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -63,3 +64,12 @@ def test_report_covers_every_document(spark, tmp_path, plain):
 
 def test_empty_table(spark):
     assert decode_tokens(encode_texts(documents(spark, []), PATH), PATH).collect() == []
+
+
+def test_a_worker_holds_few_encodings_at_once(plain):
+    tokenizer = WordEndTokenizer(PATH)
+    tokenizer.tokenizer = counting = CountingTokenizer(tokenizer.tokenizer)
+    text = " ".join(f"w{i}" for i in range(25_000))
+    assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(counting.sizes) == 25_000 and max(counting.sizes) <= ENCODED_TOGETHER
+    assert "unended" not in vars(tokenizer)  # the second model is loaded for very long words only
