@@ -10,11 +10,13 @@ from datetime import timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import norm
 from rewardflow.plans import grades
 from rewardflow.plans.cashback import jobs
 from rewardflow.schemas import CASHBACK_REQUESTS, GRADE_EVENTS
+from rewardflow.session import checkpointed
 from rewardflow.sources.tables import read_table_stream
 from rewardflow.streaming import cashback as sc
 from rewardflow.streaming import grades as sg
@@ -168,6 +170,20 @@ def test_dedup_of_many_small_files_follows_the_order_of_requests(spark, tmp_path
     assert sorted(r.request_id for r in sc.request_dedup_stream(spark, str(tmp_path)).collect()) == [0, 3, 6, 9]
 
 
+def test_dedup_state_is_never_broadcast(spark, tmp_path, monkeypatch):
+    at = [dt.datetime(2026, 6, d, tzinfo=dt.timezone.utc) for d in (1, 5, 9, 3)]
+    big = (1 << 60) + 1  # not exact as a floating-point number
+    batch = spark.createDataFrame([(big + i, t, "r", None) for i, t in enumerate(at)], "request_id long, received_at timestamp, reference string, is_reverse short")
+    batch = batch.select(*[F.col(f.name) if f.name in batch.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CASHBACK_REQUESTS.fields])
+    spark.createDataFrame([("r", None, int(at[0].timestamp() * 1_000_000)), ("other", 1, 0)], sc.STATE).write.parquet(str(tmp_path / "state"))
+    plans = []
+    monkeypatch.setattr(sc, "checkpointed", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), checkpointed(df))[1])
+    kept, state = sc.dedup_batch(batch, spark.read.schema(sc.STATE).parquet(str(tmp_path / "state")))
+    assert [r.request_id for r in kept.collect()] == [big + 2]
+    assert [(r.reference, r.is_reverse, r.last_kept_us) for r in state.collect()] == [("r", None, int(at[2].timestamp() * 1_000_000))]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def grade_feed(n):
     """Made-up events, ten days apart."""
     days = [(dt.date(2026, 1, 1) + timedelta(days=10 * i)).isoformat() for i in range(n)]
