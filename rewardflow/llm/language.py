@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus, text_slices
+from rewardflow.llm.rows import SMALL_SLICE, read_corpus, text_slices
 
 # First code points of script ranges, in order; a word belongs to the range that holds its first letter.
 SCRIPTS = {
@@ -88,7 +88,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for b in text_slices(batches, "text"):
+        for b in text_slices(batches, "text", SMALL_SLICE):
             for lang in pc.unique(b.column("lang")).to_pylist():
                 _, words = words_of(b.filter(pc.equal(b.column("lang"), lang)).column("text"))
                 if not len(words):
@@ -160,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     span = pa.struct([("lang", pa.string()), ("first", pa.int64()), ("until", pa.int64())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches, "text"):
+        for b in text_slices(batches, "text", SMALL_SLICE):
             counts, words = words_of(b.column("text"))
             langs, shares, spans = [UNDETERMINED] * b.num_rows, [0.0] * b.num_rows, [[] for _ in range(b.num_rows)]
             if len(words) and model.languages:

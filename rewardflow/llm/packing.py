@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import read_corpus, running_total, stored, text_slices, with_columns_replaced
+from rewardflow.llm.rows import ENCODED_TOGETHER, SMALL_SLICE, read_corpus, running_total, stored, text_slices, with_columns_replaced
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
-WORD_CACHE = 1_000_000
+WORD_CACHE = 200_000  # kept by each Python worker, also while it waits for the next job
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
@@ -64,8 +64,10 @@ class WordTokenizer:
             self.known.clear()
         split = [self.words(t) for t in texts]
         new = list(set().union(*split) - self.known.keys())
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
+        for at in range(0, len(new), ENCODED_TOGETHER):
+            some = new[at : at + ENCODED_TOGETHER]
+            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for i, t in enumerate(texts):
             if any(s in t for s in self.special):  # a special token's text is one token, across words
@@ -90,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches, "text"):
+        for b in text_slices(batches, "text", SMALL_SLICE):
             tokenizer = word_tokenizer(tokenizer_path)
             rows: list[tuple] = []
             for doc_id, ids in zip(b.column("doc_id").to_pylist(), tokenizer.encode(b.column("text").fill_null("").to_pylist())):

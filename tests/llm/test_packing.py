@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from corpus_rows import corpus, documents
-from rewardflow.llm.packing import default_tokenizer, pack, plan_sequences, token_pieces
+from corpus_rows import CountingTokenizer, corpus, documents
+from rewardflow.llm.packing import WordTokenizer, default_tokenizer, pack, plan_sequences, token_pieces
+from rewardflow.llm.rows import ENCODED_TOGETHER
 
 
 def test_pieces_join_to_the_tokenizers_ids(spark):
@@ -58,3 +59,11 @@ def test_pack_places_every_piece(spark):
 
 def test_empty_table(spark):
     assert pack(token_pieces(documents(spark, []), os.path.join(default_tokenizer()))).collect() == []
+
+
+def test_a_worker_holds_few_encodings_at_once():
+    tokenizer = WordTokenizer(default_tokenizer())
+    plain, tokenizer.tokenizer = tokenizer.tokenizer, CountingTokenizer(tokenizer.tokenizer)
+    text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(25_000))
+    assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(tokenizer.tokenizer.sizes) == 25_000 and max(tokenizer.tokenizer.sizes) <= ENCODED_TOGETHER
