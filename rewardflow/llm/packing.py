@@ -9,12 +9,13 @@ from __future__ import annotations
 import bisect
 import os
 import re
-import struct
 import sys
 import unicodedata
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,18 @@ def word_splitter() -> Callable[[str], list[str]]:
     s = WHITE_SPACE
 
     def pattern(numerals: str) -> re.Pattern:
-        return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_{numerals}]+| ?[\d{numerals}]+| ?(?:[^\w{s}]|_)+|[{s}]+(?![^{s}])|[{s}]+")
+        return re.compile(rf" ?[^\W\d_{numerals}]+|'(?:[stmd]|re|ve|ll)| ?[\d{numerals}]+| ?(?:[^\w{s}]|_)+|[{s}]+(?![^{s}])|[{s}]+")
 
     without_rare, common, full = frozenset(rare).isdisjoint, pattern("").findall, pattern(rare).findall
-    return lambda text: common(text) if without_rare(text) else full(text)
+    return lambda text: common(text) if text.isascii() or without_rare(text) else full(text)
+
+
+class WordNumbers(dict[str, int]):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class WordTokenizer:
@@ -56,23 +65,44 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = word_splitter()
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = WordNumbers()
+        self.ids = array("I")  # of all known words, by number
+        self.ends = array("q", [0])  # where each word's ids end, after a 0
+
+    def keep_first(self, most: int) -> None:
+        """Keeps the words met first: frequent ones come early, and later ones are mostly rare."""
+        if len(self.numbers) > most:
+            for _ in range(len(self.numbers) - most):
+                self.numbers.popitem()
+            del self.ends[most + 1 :]
+            del self.ids[self.ends[-1] :]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > WORD_CACHE:
-            self.known.clear()
+        known = len(self.numbers)
         split = [self.words(t) for t in texts]
-        new = list(set().union(*split) - self.known.keys())
+        words = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), dtype=np.int64)
+        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         for at in range(0, len(new), ENCODED_TOGETHER):
-            some = new[at : at + ENCODED_TOGETHER]
-            for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(e.ids)}I", *e.ids)
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+            for e in self.tokenizer.encode_batch_fast(new[at : at + ENCODED_TOGETHER], add_special_tokens=False):
+                self.ids.extend(e.ids)
+                self.ends.append(len(self.ids))
+        ends = np.array(self.ends)
+        sizes = np.diff(ends)[words]
+        until = np.cumsum(sizes)
+        ids = np.array(self.ids, dtype="<u4")[np.repeat(ends[1:][words] - until, sizes) + np.arange(sizes.sum())]
+        if known == WORD_CACHE and 5 * len(new) > len(words):
+            self.forget()  # these texts are unlike those that the known words are from
+        self.keep_first(WORD_CACHE)
+        edges = np.concatenate([[0], until])[np.cumsum([0, *map(len, split)])].tolist()
+        out = [ids[s:e].tobytes() for s, e in zip(edges, edges[1:])]
         for i, t in enumerate(texts):
             if any(s in t for s in self.special):  # a special token's text is one token, across words
-                ids[i] = np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return ids
+                out[i] = np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return out
 
 
 @lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from corpus_rows import CountingTokenizer, corpus, documents
+from rewardflow.llm import packing
 from rewardflow.llm.packing import WordTokenizer, default_tokenizer, pack, plan_sequences, token_pieces
 from rewardflow.llm.rows import ENCODED_TOGETHER
 
@@ -67,3 +68,14 @@ def test_a_worker_holds_few_encodings_at_once():
     text = " ".join("".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(25_000))
     assert np.frombuffer(tokenizer.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
     assert sum(tokenizer.tokenizer.sizes) == 25_000 and max(tokenizer.tokenizer.sizes) <= ENCODED_TOGETHER
+
+
+def test_frequent_words_are_encoded_once_among_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(packing, "WORD_CACHE", 500)
+    tokenizer = WordTokenizer(default_tokenizer())
+    plain, tokenizer.tokenizer = tokenizer.tokenizer, CountingTokenizer(tokenizer.tokenizer)
+    words = [" " + "".join(chr(97 + i // 26**k % 26) for k in range(4)) for i in range(3_100)]
+    texts = ["".join(5 * words[:100] + words[at : at + 30]) for at in range(100, 3_100, 30)]
+    for t in texts:
+        assert np.frombuffer(tokenizer.encode([t])[0], "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids
+    assert sum(tokenizer.tokenizer.sizes) == 3_100
