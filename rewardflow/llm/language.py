@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import SMALL_SLICE, read_corpus, text_slices
+from rewardflow.llm.rows import SMALL_SLICE, frees_memory, read_corpus, text_slices
 
 # First code points of script ranges, in order; a word belongs to the range that holds its first letter.
 SCRIPTS = {
@@ -86,6 +86,7 @@ class LanguageModel:
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """A model from all rows that have a text and a language."""
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for b in text_slices(batches, "text", SMALL_SLICE):
@@ -159,6 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     id_type = docs.schema[id_col].dataType.simpleString()
     span = pa.struct([("lang", pa.string()), ("first", pa.int64()), ("until", pa.int64())])
 
+    @frees_memory
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_slices(batches, "text", SMALL_SLICE):
             counts, words = words_of(b.column("text"))

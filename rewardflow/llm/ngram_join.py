@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardflow.llm.components import components
-from rewardflow.llm.rows import read_corpus, stored, text_slices
+from rewardflow.llm.rows import SMALL_SLICE, frees_memory, read_corpus, stored, text_slices
 
 RARE = 32  # n-grams in more documents than this are indexed in pairs
 # Documents that share less than FAR percent with the typical document are compared with each other directly,
@@ -221,10 +221,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     id_type = docs.schema[id_col].dataType.simpleString()
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
+    @frees_memory
     def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        for b in text_slices(batches, "text"):
+        for b in text_slices(batches, "text", SMALL_SLICE):
             sets = ngram_sets(b.column("text"), n)
             ordered = [int(np.searchsorted(s, bounds.ordered)) for s in sets]
             grams = [s[: max(o, 2 * bounds.apart(len(s)) + 3)].view(np.int64) for s, o in zip(sets, ordered)]
@@ -235,11 +236,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
                 names=["doc_id", "n_shingles", "set_key", "ordered", "grams"],
             )
 
+    @frees_memory
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches, "text"):
+        for b in text_slices(batches, "text", SMALL_SLICE):
             sets = [s.view(np.int64) for s in ngram_sets(b.column("text"), n)]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "grams"])
 
+    @frees_memory
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
@@ -266,6 +269,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"))
     bits = repeated_bits(shared)
 
+    @frees_memory
     def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             sets = b.column("grams")

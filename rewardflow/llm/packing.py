@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardflow.llm.rows import ENCODED_TOGETHER, SMALL_SLICE, read_corpus, running_total, stored, text_slices, with_columns_replaced
+from rewardflow.llm.rows import ENCODED_TOGETHER, SMALL_SLICE, frees_memory, read_corpus, running_total, stored, text_slices, with_columns_replaced
 
 CAPACITY = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -121,6 +121,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     id_type = docs.schema[id_col].dataType.simpleString()
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_slices(batches, "text", SMALL_SLICE):
             tokenizer = word_tokenizer(tokenizer_path)
