@@ -14,7 +14,7 @@ from rewardflow.llm.language import UNDETERMINED, identify, learn_languages
 from rewardflow.llm.mixing import mix
 from rewardflow.llm.ngram_join import similar_documents
 from rewardflow.llm.packing import default_tokenizer, pack, token_pieces
-from rewardflow.llm.rows import read_corpus, stored
+from rewardflow.llm.rows import passing_steps, read_corpus, stored
 from rewardflow.session import scratch_path
 
 
@@ -66,9 +66,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group that shares four fifths of its five-word sequences.
 
-    One without an id comes before all others.
+    One without an id comes before all others. The steps of the comparison take several times the room of the
+    texts, so they are deleted as soon as it is known which documents to drop.
     """
-    return without(docs, similar_documents(with_row_key(docs), n=5, percent=80, id_col="row").where("doc_id <> component_id"))
+    path = scratch_path(spark, "near-copies-dropped")
+    with passing_steps(spark):
+        similar_documents(with_row_key(docs), n=5, percent=80, id_col="row").where("doc_id <> component_id").select("doc_id").write.parquet(path)
+    return without(docs, spark.read.parquet(path))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

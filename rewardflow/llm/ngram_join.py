@@ -49,7 +49,8 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     ends = np.cumsum(counts)
     grams = np.zeros(len(words), dtype=np.uint64)
     for i in range(n):
-        grams[: len(words) - i] = (grams[: len(words) - i] ^ words[i:]) * _MIX
+        some = max(0, len(words) - i)
+        grams[:some] = (grams[:some] ^ words[i:]) * _MIX
         grams ^= grams >> np.uint64(32)
     sets = []
     for start, end in zip((ends - counts).tolist(), ends.tolist()):

@@ -3,6 +3,8 @@ from collections import Counter
 
 import corpus_pipeline
 from corpus_rows import corpus, documents, prose, save_tables
+from rewardflow.session import checkpoint_root
+from rewardflow.sources.storage import file_names
 
 
 def test_stages_pass_on_documents(spark, tmp_path):
@@ -77,3 +79,15 @@ def test_run_and_empty_table(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
         assert docs.count() == 0
+
+
+def test_near_copies_leave_no_steps_behind(spark):
+    def steps() -> set[str]:
+        return {name for name in file_names(spark, checkpoint_root(spark)) if name.startswith("step-")}
+
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = documents(spark, [(1, text, None, None, None), (2, text + " more", None, None, None), (3, "something else", None, None, None)])
+    before = steps()
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert len(steps() - before) == 1  # the keys of the dropped documents, which the result reads
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
