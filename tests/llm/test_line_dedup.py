@@ -2,7 +2,7 @@ import random
 
 from corpus_rows import corpus, documents, prose
 from pyspark.sql import functions as F
-from rewardflow.llm.line_dedup import repeated_lines, within_edits, without_lines
+from rewardflow.llm.line_dedup import alike_versions, repeated_lines, within_edits, without_lines
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -62,6 +62,23 @@ def test_versions_of_one_long_line_equal_brute_force(spark):
     assert {r["doc_id"]: r["repeated"] for r in got.collect()} == expected
 
 
+def test_versions_are_not_paired_with_each_other(spark):
+    rng = random.Random(12)
+    base = prose(rng, 14)
+    places = [i for i in range(10, len(base) - 10)]
+    # Versions made up for the test: an edit near the start, and three more letters elsewhere.
+    lines = sorted({base[:5] + rng.choice("xyz") + base[6:i] + "".join(rng.choices("qvwxyz", k=3)) + base[i:] for i in rng.choices(places, k=300)})
+    versions = spark.createDataFrame([(0, i, line, base) for i, line in enumerate(lines)], "group long, id long, text string, path string")
+    met = alike_versions(versions, 2).collect()
+    assert len(met) < 3 * alike_versions(versions.where("id % 2 = 0"), 2).count()  # four times as many if all were paired
+    groups: dict[int, list] = {}
+    for r in met:
+        groups.setdefault(r["group"], []).append(r)
+    pairs = {(a["id"], b["id"]) for g in groups.values() for a in g for b in g if a["id"] < b["id"] and a["cost"] + b["cost"] <= 4}
+    sample = range(0, len(lines), 10)
+    assert {p for p in pairs if p[0] in sample} == {(a, b) for a in sample for b in range(a + 1, len(lines)) if distance(lines[a], lines[b]) <= 2}
+
+
 def test_short_lines_repeat_only_equal_lines(spark):
     rows = [(1, "Contents\n\n* * *\n \u00a0", None, None, None), (2, "Contents\n\nContent\n* * *\n \u00a0\nContents", None, None, None)]
     assert {r["doc_id"]: r["repeated"] for r in repeated_lines(documents(spark, rows)).collect()} == {1: [], 2: [0, 3, 5]}
