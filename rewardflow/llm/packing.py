@@ -30,21 +30,33 @@ WORD_CACHE = 200_000  # kept by each Python worker, also while it waits for the
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+def character_set(chosen: Callable[[str], bool]) -> str:
+    """The chosen characters below U+10000 as ranges for a pattern, which then looks each one up in a table."""
+    codes = [i for i in range(0x10000) if chosen(chr(i))]
+    starts = [c for c, before in zip(codes, [-2, *codes]) if c != before + 1]
+    ends = [c for c, after in zip(codes, [*codes[1:], -2]) if c != after - 1]
+    return "".join(rf"\u{a:04x}-\u{b:04x}" for a, b in zip(starts, ends))
+
+
 def word_splitter() -> Callable[[str], list[str]]:
     """How byte-level BPE vocabularies of this family cut a text into words before merging; merges never cross these.
 
     The words are English contractions, letters, numerals, other signs, and white space; the first four take
-    along one space before them. Letters are what ``\\w`` has besides numerals and the underscore. Numerals that
-    are not digits are rare and slow to tell from letters, so only texts that have some pay for it.
+    along one space before them. Letters are what ``\\w`` has besides numerals and the underscore. Listed in full
+    they are found fastest, but only up to U+FFFF; the few texts with characters beyond are cut by character classes.
     """
+    is_numeral = lambda c: unicodedata.category(c) in ("Nd", "Nl", "No")
     rare = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
     s = WHITE_SPACE
 
-    def pattern(numerals: str) -> re.Pattern:
-        return re.compile(rf" ?[^\W\d_{numerals}]+|'(?:[stmd]|re|ve|ll)| ?[\d{numerals}]+| ?(?:[^\w{s}]|_)+|[{s}]+(?![^{s}])|[{s}]+")
+    def pattern(letter: str, numeral: str, sign: str) -> Callable[[str], list[str]]:
+        return re.compile(rf" ?{letter}+|'(?:[stmd]|re|ve|ll)| ?{numeral}+| ?{sign}+|[{s}]+(?![^{s}])|[{s}]+").findall
 
-    without_rare, common, full = frozenset(rare).isdisjoint, pattern("").findall, pattern(rare).findall
-    return lambda text: common(text) if text.isascii() or without_rare(text) else full(text)
+    letters, numerals = character_set(lambda c: c.isalnum() and not is_numeral(c)), character_set(is_numeral)
+    listed = pattern(f"[{letters}]", f"[{numerals}]", f"[^{letters}{numerals}{s}]")
+    classes = pattern(rf"[^\W\d_{rare}]", rf"[\d{rare}]", rf"(?:[^\w{s}]|_)")
+    beyond = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: listed(text) if text.isascii() or not beyond(text) else classes(text)
 
 
 class WordNumbers(dict[str, int]):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from corpus_rows import CountingTokenizer, corpus, documents
 from rewardflow.llm import packing
-from rewardflow.llm.packing import WordTokenizer, default_tokenizer, pack, plan_sequences, token_pieces
+from rewardflow.llm.packing import WordTokenizer, default_tokenizer, pack, plan_sequences, token_pieces, word_splitter
 from rewardflow.llm.rows import ENCODED_TOGETHER
 
 
@@ -62,6 +62,12 @@ def test_empty_table(spark):
     assert pack(token_pieces(documents(spark, []), os.path.join(default_tokenizer()))).collect() == []
 
 
+def test_characters_beyond_the_listed_ones_do_not_change_other_words():
+    words, text = word_splitter(), "Übung's  ½ x² Ⅷ٣ 漢字_a\u0301 \u3000\n don't"
+    assert words(text) == ["Übung", "'s", " ", " ½", " x", "²", " Ⅷ٣", " 漢字", "_", "a", "\u0301", " \u3000\n", " don", "'t"]
+    assert words(text + " 🙂") == [*words(text), " 🙂"]
+
+
 def test_a_worker_holds_few_encodings_at_once():
     tokenizer = WordTokenizer(default_tokenizer())
     plain, tokenizer.tokenizer = tokenizer.tokenizer, CountingTokenizer(tokenizer.tokenizer)
